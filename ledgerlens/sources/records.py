@@ -42,12 +42,12 @@ def record_text(lines: Column, vendor: Column, date: Column, total: Column) -> C
     return F.when(F.size(lines) > 0, F.array_join(lines, "\n")).otherwise(parts)
 
 
-def normalize_records(receipts: DataFrame) -> DataFrame:
+def normalize_records(receipts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One canonical row per record: lines, text, fields, label, has_fields.
 
     Fields come from the map when present and non-empty, else from the
     top-level columns.  The label is the top-level flag, else the nested
-    label's, else 0.  Extra input columns (times, image path) are kept.
+    label's, else 0.  Times, image path and the ``keep`` columns are kept.
     """
     lines = normalized_lines(F.col("ocr_lines"))
     fields = F.col("fields")
@@ -55,7 +55,7 @@ def normalize_records(receipts: DataFrame) -> DataFrame:
     date = resolved_field(fields, F.col("date"), "date")
     total = resolved_field(fields, F.col("total"), "total")
     cols = receipts.columns
-    extra = [c for c in ("image_path", "scanned_at", "received_at") if c in cols]
+    extra = [c for c in ("image_path", "scanned_at", "received_at", *keep) if c in cols]
     label_flag = F.col("label.is_forged") if "label" in cols else F.lit(None).cast("int")
     fraud_type = F.col("label.fraud_type") if "label" in cols else F.lit(None).cast("string")
     return receipts.select(
