@@ -23,7 +23,7 @@ from ..operators import features as feat
 from ..operators import rules, stats, tfidf
 from ..operators import training as tr
 from ..operators.profiling import top_k
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sources import records
 from . import datasets as dsp
 from .receipts import resolve_fields
@@ -259,14 +259,13 @@ def _primary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_split_model(spark: SparkSession, tables_dir: str, kind: str, settings: det.DetectorSettings) -> DataFrame:
-    rows = _primary_latest(spark, tables_dir).withColumn("__row", F.monotonically_increasing_id()).checkpoint(
-        eager=True)
+    rows = checkpointed(_primary_latest(spark, tables_dir).withColumn("__row", F.monotonically_increasing_id()))
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
     vocab = tfidf.fit_vocabulary(tfidf.term_counts(train.select("__row", "text"), "__row"), "__row",
                                  settings.max_terms).cache()
     n_terms = vocab.count()
-    table = tr.with_class_weights(det.feature_table(train, vocab, "__row", n_terms)).checkpoint(eager=True)
+    table = checkpointed(tr.with_class_weights(det.feature_table(train, vocab, "__row", n_terms)))
     n_rows = table.count()
     if kind == "boosted":
         est = det.GBTClassifier(labelCol="is_forged", weightCol="weight", maxIter=settings.trees,
@@ -296,7 +295,7 @@ def train_logistic(spark: SparkSession, tables_dir: str, settings: det.DetectorS
 def _lexical(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = dsp.lexical_features(spark, tables_dir).where(F.col("is_forged").isNotNull())
     lex = VectorAssembler(inputCols=list(feat.LEXICAL_FEATURES), outputCol="features").transform(lex)
-    return lex.withColumn("__row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return checkpointed(lex.withColumn("__row", F.monotonically_increasing_id()))
 
 
 def _fit_forest(train: DataFrame, trees: int = 300, seed: int = 42):
@@ -325,8 +324,8 @@ def feature_importances(spark: SparkSession, tables_dir: str, trees: int = 300)
 
 
 def _baseline_tfidf(spark: SparkSession, tables_dir: str, max_terms: int = 3000):
-    rows = dsp._with_text(dsp.union_splits(spark, tables_dir)).where(F.col("is_forged").isNotNull()).withColumn(
-        "__row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = checkpointed(dsp._with_text(dsp.union_splits(spark, tables_dir)).where(
+        F.col("is_forged").isNotNull()).withColumn("__row", F.monotonically_increasing_id()))
     train = rows.where(F.col("split") == "train")
     counts = tfidf.term_counts(rows.select("__row", "text"), "__row", accents=True).cache()
     train_counts = counts.join(train.select("__row"), "__row")

@@ -27,6 +27,7 @@ from ..functions.text import (
 from ..operators import features as feat
 from ..operators import lines as line_ops
 from ..operators import profiling, rules, stats
+from ..session import checkpointed
 from ..sources import records
 
 
@@ -206,7 +207,11 @@ def flag_vendor_total_outliers(spark: SparkSession, tables_dir: str) -> DataFram
     Fields are the supplied ones when the record has a fields map, else
     extracted from its lines; statistics come from the train split.
     """
-    resolved = resolve_fields(normalized(spark, tables_dir))
+    # Extraction is the expensive step and its result is used twice (for the
+    # statistics and for scoring); a narrow checkpoint evaluates it once and
+    # keeps later filters from re-running it.
+    resolved = checkpointed(
+        resolve_fields(normalized(spark, tables_dir)).select("id", "vendor", "date", "total", "split"))
     scored = scored_by_rules(resolved, train_stats(resolved))
     return scored.select("id", "vendor", "date", "total", "rule_prob", "score", "is_forged", "reasons")
 

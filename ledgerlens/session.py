@@ -54,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive lost executors, unlike local checkpoints.
+    """
+    root = checkpoint_root(df.sparkSession)
+    df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
