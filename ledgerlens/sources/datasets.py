@@ -216,9 +216,14 @@ def nested_receipt_records(samples: DataFrame) -> DataFrame:
                  lambda ln: F.size(F.filter(F.transform(ln["words"], lambda w: strip_ws(w["text"])), lambda t: t != "")) > 0),
         lambda ln: F.array_join(F.filter(F.transform(ln["words"], lambda w: strip_ws(w["text"])), lambda t: t != ""), " "),
     )
-    menu = F.flatten(F.transform(F.coalesce(gt["menu"], F.array().cast(
-        "array<struct<" + ", ".join(f"{k}: string" for k in MENU_KEYS) + ">>")),
-        lambda item: F.array(*[strip_ws(item[k]) for k in MENU_KEYS])))
+    # A menu written as one object counts as a one-item list.
+    menu_type = "array<struct<" + ", ".join(f"{k}: string" for k in MENU_KEYS) + ">>"
+    menu_json = F.get_json_object(F.col("ground_truth"), "$.gt_parse.menu")
+    menu_items = F.when(gt.isNotNull(), F.from_json(
+        F.when(strip_ws(menu_json).startswith("{"), F.concat(F.lit("["), menu_json, F.lit("]"))).otherwise(menu_json),
+        menu_type))
+    menu = F.flatten(F.transform(F.coalesce(menu_items, F.array().cast(menu_type)),
+                                 lambda item: F.array(*[strip_ws(item[k]) for k in MENU_KEYS])))
     sub = F.array(*[strip_ws(gt["sub_total"][k]) for k in SUB_TOTAL_KEYS])
     tot = F.array(*[strip_ws(gt["total"][k]) for k in TOTAL_KEYS])
     leaves = F.filter(F.concat(menu, sub, tot), lambda v: v.isNotNull() & (v != ""))
