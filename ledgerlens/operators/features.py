@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_parts
+from ..functions.dates import date_parts, parse_date
 from ..functions.text import (
     AMOUNT_PATTERN,
     NUMERIC_DATE_PATTERN,
@@ -46,12 +46,13 @@ LEXICAL_FEATURES = (
 )
 
 
-def text_feature_columns(text: Column) -> dict[str, Column]:
+def text_feature_columns(text: Column, amts: Column | None = None) -> dict[str, Column]:
     """The detector's fourteen text features of ``text``."""
     t = F.coalesce(text, F.lit(""))
     n_chars = F.length(t)
     digits = digit_count(t)
-    amts = amounts(t, AMOUNT_PATTERN)
+    if amts is None:
+        amts = amounts(t, AMOUNT_PATTERN)
     max_amount = F.coalesce(F.array_max(amts), F.lit(0.0))
     return {
         "n_chars": n_chars.cast("int"),
@@ -72,7 +73,14 @@ def text_feature_columns(text: Column) -> dict[str, Column]:
 
 
 def text_features(df: DataFrame, text: str = "text") -> DataFrame:
-    return df.withColumns(text_feature_columns(F.col(text)))
+    """Add the fourteen text features.
+
+    The amount list is computed once in its own projection and then read by
+    the features that need it, instead of re-extracted for each of them.
+    """
+    staged = df.withColumn("__amts", amounts(F.coalesce(F.col(text), F.lit("")), AMOUNT_PATTERN))
+    cols = text_feature_columns(F.col(text), F.col("__amts"))
+    return staged.withColumns(cols).drop("__amts")
 
 
 def _vendor_shape(vendor: Column) -> dict[str, Column]:
@@ -92,11 +100,12 @@ def _log_total(t: Column) -> Column:
     return F.when(t > -1, F.log1p(t))
 
 
-def field_feature_columns(vendor: Column, date: Column, total: Column) -> dict[str, Column]:
+def field_feature_columns(vendor: Column, date: Column, total: Column,
+                          parsed: Column | None = None) -> dict[str, Column]:
     """The detector's twelve field features; none is null or non-finite."""
     t = total_value(total)
     total_num = F.coalesce(t, F.lit(0.0))
-    parts = date_parts(date)
+    parts = date_parts(date, parsed)
     cols = _missing_flags(vendor, date, total)
     cols.update({
         "total_num": total_num,
@@ -113,7 +122,10 @@ def field_feature_columns(vendor: Column, date: Column, total: Column) -> dict[s
 
 
 def field_features(df: DataFrame, vendor: str = "vendor", date: str = "date", total: str = "total") -> DataFrame:
-    return df.withColumns(field_feature_columns(F.col(vendor), F.col(date), F.col(total)))
+    """Add the twelve field features; the date is parsed once per row."""
+    staged = df.withColumn("__pd", parse_date(F.col(date)))
+    cols = field_feature_columns(F.col(vendor), F.col(date), F.col(total), F.col("__pd"))
+    return staged.withColumns(cols).drop("__pd")
 
 
 def detector_features(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def vendor_line_score(line: Column, rank: Column,
     n = F.length(line)
     digits = digit_count(line)
     position = F.greatest(F.lit(0.0), F.lit(18.0) - F.lit(3.0) * rank)
-    business = F.when(contains_any(low, business_words), F.lit(12.0)).otherwise(F.lit(0.0))
+    business = F.when(low.rlike("|".join(_quote(w) for w in business_words)), F.lit(12.0)).otherwise(F.lit(0.0))
     penalty = F.lit(-8.0) * count_contained(low, not_vendor)
     length = (
         F.when((n >= 5) & (n <= 60), F.lit(0.12) * n)
@@ -91,28 +91,42 @@ def total_from_lines(lines: Column,
     tax-inclusive, no not-a-total word) gives its largest amount.  The total
     is the largest of these; with none, the largest amount anywhere.
     """
-    low = F.transform(lines, F.lower)
     keywords = F.array(
         *[F.struct(F.lit(k).alias("kw"), F.lit(True).alias("incl")) for k in inclusive],
         *[F.struct(F.lit(k).alias("kw"), F.lit(False).alias("incl")) for k in ordinary],
     )
-    bad = F.array(*[F.lit(w) for w in not_total])
-
-    def keyword_candidate(k: Column) -> Column:
-        hits = F.filter(
-            low,
-            lambda ln: F.contains(ln, k["kw"]) & (k["incl"] | ~F.exists(bad, lambda b: F.contains(ln, b))),
-        )
-        last = F.try_element_at(hits, F.lit(-1))
-        return F.array_max(decimal_amounts(last, amount_pattern))
-
-    candidates = F.array_compact(F.transform(keywords, keyword_candidate))
-    best = F.array_max(candidates)
-    anywhere = F.array_max(F.array_compact(decimal_amounts(F.array_join(lines, "\n"), amount_pattern)))
-    value = F.coalesce(best, anywhere)
+    bad_pattern = "|".join(_quote(w) for w in not_total)
+    # Per line, once: lower-cased text, the not-a-total test and the largest
+    # amount.  Keywords then only test containment.
+    described = F.transform(lines, lambda ln: let(F.lower(ln), lambda low: F.struct(
+        low.alias("low"),
+        low.rlike(bad_pattern).alias("bad"),
+        F.array_max(decimal_amounts(ln, amount_pattern)).alias("best"),
+    )))
+
+    def choose(desc: Column) -> Column:
+        def keyword_candidate(k: Column) -> Column:
+            hits = F.filter(desc, lambda d: F.contains(d["low"], k["kw"]) & (k["incl"] | ~d["bad"]))
+            return F.try_element_at(hits, F.lit(-1))["best"]
+
+        best = F.array_max(F.array_compact(F.transform(keywords, keyword_candidate)))
+        anywhere = F.array_max(F.transform(desc, lambda d: d["best"]))
+        return F.coalesce(best, anywhere)
+
+    value = let(described, choose)
     return F.when(value.isNotNull(), value.cast("string"))
 
 
+def _quote(word: str) -> str:
+    """A regular expression matching ``word`` literally."""
+    return "".join("\\" + c if not c.isalnum() and c != " " else c for c in word)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (one-element transform)."""
+    return F.transform(F.array(value), body)[0]
+
+
 def fields_from_lines(df: DataFrame, lines_col: str = "lines", prefix: str = "") -> DataFrame:
     """Add vendor, date and total extracted from ``lines_col`` (cleaned first)."""
     cleaned = clean_lines(F.coalesce(F.col(lines_col), F.array().cast("array<string>")))

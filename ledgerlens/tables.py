@@ -16,6 +16,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def load(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``.
+
+    Extraction rules are CPU-heavy per row.  A small table stored in one or
+    two row groups would otherwise run on one or two cores, so with
+    ``spread`` a table with fewer scan partitions than the session's default
+    parallelism is spread round-robin over that many.  Large inputs already
+    have more partitions than cores and are read as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
