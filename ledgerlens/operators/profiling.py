@@ -102,21 +102,28 @@ def histograms(rows: DataFrame, specs: Sequence[tuple[str, Column, str, int]]) -
     for p in parts[1:]:
         data = data.unionByName(p)
     ranges = data.groupBy("histogram", "group", "n").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.col("n")
-    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.col("n"))
-    )
+
+    def edge(i: Column) -> Column:
+        """Lower edge of bin ``i``; the same formula labels the bins."""
+        return F.col("lo") + (F.col("hi") - F.col("lo")) * (i - 1) / F.col("n")
+
+    guess = F.least(F.greatest(
+        F.floor((F.col("x") - F.col("lo")) * F.col("n") / (F.col("hi") - F.col("lo"))).cast("int") + 1,
+        F.lit(1)), F.col("n"))
+    # Correct a guess that float rounding put one bin off its reported edges.
+    fixed = (F.when((guess > 1) & (F.col("x") < edge(guess)), guess - 1)
+             .when((guess < F.col("n")) & (F.col("x") >= edge(guess + 1)), guess + 1)
+             .otherwise(guess))
+    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(fixed)
     counts = (
         data.join(F.broadcast(ranges), ["histogram", "group", "n"])
         .groupBy("histogram", "group", idx.alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     bins = ranges.select("histogram", "group", "n", "lo", "hi", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("bin"))
-    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(
-        F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("bin") - 1) / F.col("n")
-    )
+    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(edge(F.col("bin")))
     upper = F.when((F.col("hi") == F.col("lo")) | (F.col("bin") == F.col("n")), F.col("hi")).otherwise(
-        F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("bin") / F.col("n")
+        edge(F.col("bin") + 1)
     )
     return bins.join(counts, ["histogram", "group", "bin"], "left").select(
         "histogram", "group", F.col("bin").cast("int").alias("bin"),

@@ -202,13 +202,14 @@ def _reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("total").isNotNull() & (F.col("total") != ""), F.array("total")).otherwise(
             F.array().cast("array<string>")),
     )
-    return checked.withColumn("terms", F.transform(terms, F.lower))
+    return checked.withColumn("terms", terms)
 
 
 def _suspicious(reviewed: DataFrame) -> DataFrame:
     flagged = reviewed.select("image_id", F.explode(F.transform("boxes", lambda b: F.struct(
         b["box_no"].alias("box_no"),
-        F.try_element_at(F.filter(F.col("terms"), lambda t: F.contains(F.lower(b["text"]), t)), F.lit(1)).alias("term"),
+        F.try_element_at(F.filter(F.col("terms"), lambda t: F.contains(F.lower(b["text"]), F.lower(t))),
+                         F.lit(1)).alias("term"),
     ))).alias("b"))
     return flagged.where(F.col("b.term").isNotNull()).select(
         "image_id", F.col("b.box_no").alias("box_no"), F.col("b.term").alias("matched_term"))
@@ -220,7 +221,7 @@ def flag_suspicious_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_scanned_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     suspicious = F.array_sort(F.filter(F.transform("boxes", lambda b: F.when(
-        F.exists(F.col("terms"), lambda t: F.contains(F.lower(b["text"]), t)), b["box_no"])),
+        F.exists(F.col("terms"), lambda t: F.contains(F.lower(b["text"]), F.lower(t))), b["box_no"])),
         lambda x: x.isNotNull()))
     return _reviewed(spark, tables_dir).select(
         "image_id", "vendor", "date", "total", "is_forged", F.col("reasons").alias("anomaly_reasons"),
