@@ -16,7 +16,7 @@ a skewed vendor partition otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATS_COLUMNS = ("vendor", "is_global", "count", "median", "mad")
@@ -28,14 +28,67 @@ def _kept(rows: DataFrame, vendor: str, value: str) -> DataFrame:
     )
 
 
+def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """Exact median per key from (value, count) pairs.
+
+    Running counts over the values sorted within each key locate the middle
+    one or two positions; with two, the result interpolates halfway as
+    ``percentile`` does.  Work grows with distinct values, not rows.
+    Returns keys, ``n`` (total weight) and ``median``.
+    """
+    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = counts.withColumn("__cum", F.sum(weight).over(run)).withColumn("__n", F.sum(weight).over(
+        part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    lo = F.floor((F.col("__n") + 1) / 2)
+    hi = F.ceil((F.col("__n") + 1) / 2)
+    before = F.col("__cum") - F.col(weight)
+
+    def at(pos):
+        return F.min(F.when((before < pos) & (pos <= F.col("__cum")), F.col(value)))
+
+    grouped = w.groupBy(*keys) if keys else w.groupBy()
+    picked = grouped.agg(F.max("__n").alias("n"), at(lo).alias("__a"), at(hi).alias("__b"))
+    return picked.select(*keys, "n", (F.col("__a") + (F.col("__b") - F.col("__a")) * 0.5).alias("median"))
+
+
+def _exact_stats(kept: DataFrame) -> DataFrame:
+    """Vendor and global count, median and unfloored MAD from one scan.
+
+    Rows are first reduced to (vendor, value, count) with a map-side
+    combined aggregate, so a vendor holding a large share of rows only
+    contributes its distinct amounts to every later step.
+    """
+    vc = kept.groupBy("vendor", "x").agg(F.count(F.lit(1)).alias("c"))
+    vmed = weighted_median(vc, ["vendor"], "x", "c")
+    vdev = vc.join(vmed.select("vendor", F.col("median").alias("m")), "vendor").groupBy(
+        "vendor", F.abs(F.col("x") - F.col("m")).alias("d")).agg(F.sum("c").alias("c"))
+    vmad = weighted_median(vdev, ["vendor"], "d", "c").select("vendor", F.col("median").alias("mad"))
+    vendors = vmed.join(vmad, "vendor").select(
+        "vendor", F.lit(False).alias("is_global"), F.col("n").alias("count"), "median", "mad")
+    gc = vc.groupBy("x").agg(F.sum("c").alias("c"))
+    gmed = weighted_median(gc, [], "x", "c")
+    gdev = gc.crossJoin(F.broadcast(gmed.select(F.col("median").alias("m")))).groupBy(
+        F.abs(F.col("x") - F.col("m")).alias("d")).agg(F.sum("c").alias("c"))
+    gmad = weighted_median(gdev, [], "d", "c").select(F.col("median").alias("mad"))
+    overall = gmed.where(F.col("n") > 0).crossJoin(F.broadcast(gmad)).select(
+        F.lit(None).cast("string").alias("vendor"), F.lit(True).alias("is_global"),
+        F.col("n").alias("count"), "median", "mad")
+    return vendors.unionByName(overall).withColumn("count", F.col("count").cast("bigint"))
+
+
 def raw_vendor_stats(rows: DataFrame, vendor: str = "vendor", value: str = "total_num",
                      approx_accuracy: int | None = None) -> DataFrame:
     """Count, median and unfloored MAD per vendor and overall.
 
-    Rows with a null vendor or value are dropped from both levels.  With
-    ``approx_accuracy`` the medians come from ``percentile_approx``.
+    Rows with a null vendor or value are dropped from both levels.  Exact
+    medians come from :func:`weighted_median` over distinct values; with
+    ``approx_accuracy`` they come from fixed-size ``percentile_approx``
+    sketches instead.
     """
     kept = _kept(rows, vendor, value)
+    if not approx_accuracy:
+        return _exact_stats(kept)
 
     def med(c: Column) -> Column:
         if approx_accuracy:
