@@ -3,7 +3,9 @@
 Each ``sql/<query>.sql`` file computes the same table as the job of that
 name over views named like the input tables.  ``{normalized}`` inside a file
 is replaced by the shared common table expression that unifies receipt
-record forms.  Tests compare the Spark jobs with these statements.
+record forms, and ``{train_stats}`` by the train-split vendor statistics
+joined to every normalised receipt.  Tests compare the Spark jobs with these
+statements.
 """
 
 from __future__ import annotations
@@ -18,11 +20,15 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats"}
+
+
 def sql_for(name: str) -> str:
     text = _read(name)
-    if "{normalized}" in text:
-        shared = "\n".join(line for line in _read("_normalized").splitlines() if not line.startswith("--"))
-        text = text.replace("{normalized}", shared)
+    for marker, part in SHARED.items():
+        if marker in text:
+            shared = "\n".join(line for line in _read(part).splitlines() if not line.startswith("--"))
+            text = text.replace(marker, shared)
     return text
 
 
