@@ -20,7 +20,7 @@ def _read(name: str) -> str:
         return fh.read()
 
 
-SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats"}
+SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled"}
 
 
 def sql_for(name: str) -> str:
