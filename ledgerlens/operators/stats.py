@@ -32,8 +32,9 @@ def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str)
     """Exact median per key from (value, count) pairs.
 
     Running counts over the values sorted within each key locate the middle
-    one or two positions; with two, the result interpolates halfway as
-    ``percentile`` does.  Work grows with distinct values, not rows.
+    one or two positions; with two, the result is ``0.5·a + 0.5·b``, the
+    same interpolation as ``percentile``.  Work grows with distinct values,
+    not rows.
     Returns keys, ``n`` (total weight) and ``median``.
     """
     part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
@@ -49,7 +50,7 @@ def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str)
 
     grouped = w.groupBy(*keys) if keys else w.groupBy()
     picked = grouped.agg(F.max("__n").alias("n"), at(lo).alias("__a"), at(hi).alias("__b"))
-    return picked.select(*keys, "n", (F.col("__a") + (F.col("__b") - F.col("__a")) * 0.5).alias("median"))
+    return picked.select(*keys, "n", (F.col("__a") * 0.5 + F.col("__b") * 0.5).alias("median"))
 
 
 def _exact_stats(kept: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def _read(name: str) -> str:
         return fh.read()
 
 
-SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled"}
+SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
+          "{extracted}": "_extracted"}
 
 
 def sql_for(name: str) -> str:
@@ -35,3 +36,16 @@ def sql_for(name: str) -> str:
 def all_sql() -> dict[str, str]:
     names = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))
     return {name: sql_for(name) for name in names}
+
+
+# Results that agree with the jobs only up to floating-point rounding: means
+# and deviations summed in a different order, and a different exp().
+ROUNDING_ONLY = frozenset({
+    "class_length_summary", "describe_totals", "vendor_summary", "rule_probability",
+    "flag_vendor_total_outliers",
+})
+
+
+def exact_sql() -> dict[str, str]:
+    """Statements whose results equal the jobs' value for value."""
+    return {name: text for name, text in all_sql().items() if name not in ROUNDING_ONLY}

@@ -10,6 +10,6 @@ v AS (
   UNION ALL SELECT is_forged, 'n_chars', n_chars FROM m
   UNION ALL SELECT is_forged, 'n_words', n_words FROM m
   UNION ALL SELECT is_forged, 'avg_line_len', avg_line_len FROM m)
-SELECT CAST(is_forged AS INTEGER) AS is_forged, measure, avg(v) AS mean, CAST(median(v) AS DOUBLE) AS median,
+SELECT CAST(is_forged AS INTEGER) AS is_forged, measure, avg(v) AS mean, CAST((0.5 * quantile_disc(v, 0.5) + 0.5 * -quantile_disc(-(v), 0.5)) AS DOUBLE) AS median,
        CASE WHEN count(*) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min, max(v) AS max
 FROM v GROUP BY is_forged, measure
