@@ -28,6 +28,28 @@ def _kept(rows: DataFrame, vendor: str, value: str) -> DataFrame:
     )
 
 
+def _global_running_counts(counts: DataFrame, value: str, weight: str) -> DataFrame:
+    """Running counts over all rows sorted by ``value``, without one task.
+
+    Rows are range-partitioned on the value; each partition's total becomes
+    an offset (a table with one row per partition), and the running count
+    inside each partition is a window partitioned by partition id.
+    """
+    n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n_parts, value).withColumn("__pid", F.spark_partition_id())
+    totals = ranged.groupBy("__pid").agg(F.sum(weight).alias("__pt"))
+    offsets = totals.select(
+        "__pid",
+        F.coalesce(F.sum("__pt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__off"),
+        F.sum("__pt").over(Window.orderBy("__pid").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
+    )
+    run = Window.partitionBy("__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(F.broadcast(offsets), "__pid").withColumn(
+        "__cum", F.col("__off") + F.sum(weight).over(run)).drop("__pid", "__off")
+
+
 def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """Exact median per key from (value, count) pairs.
 
@@ -37,10 +59,13 @@ def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str)
     not rows.
     Returns keys, ``n`` (total weight) and ``median``.
     """
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w = counts.withColumn("__cum", F.sum(weight).over(run)).withColumn("__n", F.sum(weight).over(
-        part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    if keys:
+        part = Window.partitionBy(*keys)
+        run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = counts.withColumn("__cum", F.sum(weight).over(run)).withColumn("__n", F.sum(weight).over(
+            part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    else:
+        w = _global_running_counts(counts, value, weight)
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.ceil((F.col("__n") + 1) / 2)
     before = F.col("__cum") - F.col(weight)
