@@ -208,15 +208,16 @@ def robust_z(x: Column, median: Column, mad: Column) -> Column:
 def global_robust_z(rows: DataFrame, value: str = "total_num") -> DataFrame:
     """Robust z of every value against the exact median and MAD of all values.
 
-    No floor: when the MAD is 0 every row gets 0.  The two global aggregates
-    are single rows, joined back by broadcast rather than with an
-    unpartitioned window.
+    No floor: when the MAD is 0 every row gets 0.  Both medians come from
+    distinct-value counts with distributed running counts; the two global
+    numbers are one row, joined back by broadcast.
     """
-    vals = rows.where(F.col(value).isNotNull())
-    med = vals.agg(F.median(value).cast("double").alias("__med"))
-    mad = vals.crossJoin(F.broadcast(med)).agg(
-        F.median(F.abs(F.col(value) - F.col("__med"))).cast("double").alias("__mad")
-    )
+    counts = rows.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("x")).agg(
+        F.count(F.lit(1)).alias("c"))
+    med = weighted_median(counts, [], "x", "c").select(F.col("median").alias("__med"))
+    dev = counts.crossJoin(F.broadcast(med)).groupBy(F.abs(F.col("x") - F.col("__med")).alias("d")).agg(
+        F.sum("c").alias("c"))
+    mad = weighted_median(dev, [], "d", "c").select(F.col("median").alias("__mad"))
     both = med.crossJoin(mad)
     out = rows.join(F.broadcast(both), F.lit(True), "left")
     z = F.when(F.col(value).isNull(), F.lit(None).cast("double")).when(
