@@ -21,7 +21,7 @@ def _read(name: str) -> str:
 
 
 SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
-          "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money"}
+          "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters"}
 
 
 def sql_for(name: str) -> str:
