@@ -21,7 +21,8 @@ def _read(name: str) -> str:
 
 
 SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
-          "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters"}
+          "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters",
+          "{stats}": "_stats_only", "{latest}": "_latest", "{verdicts}": "_verdicts"}
 
 
 def sql_for(name: str) -> str:
