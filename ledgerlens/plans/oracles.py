@@ -22,7 +22,8 @@ def _read(name: str) -> str:
 
 SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
           "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters",
-          "{stats}": "_stats_only", "{latest}": "_latest", "{verdicts}": "_verdicts"}
+          "{stats}": "_stats_only", "{latest}": "_latest", "{tuned}": "_tuned", "{verdicts}": "_verdicts"}
+# Parts may use later parts ({tuned} uses {verdicts}), so they are replaced in this order.
 
 
 def sql_for(name: str) -> str:
@@ -43,7 +44,7 @@ def all_sql() -> dict[str, str]:
 # and deviations summed in a different order, and a different exp().
 ROUNDING_ONLY = frozenset({
     "class_length_summary", "describe_totals", "vendor_summary", "rule_probability",
-    "flag_vendor_total_outliers",
+    "flag_vendor_total_outliers", "rules_only_scores", "worst_errors",
 })
 
 
