@@ -7,22 +7,22 @@ base AS (
 scored AS (
   SELECT *,
     list_transform(cl[1:10], lambda x, i: {
-      's': greatest(0.0, 18.0 - 3.0 * (i - 1))
-           + (CASE WHEN regexp_matches(lower(x), 'sdn|bhd|s/b|enterprise|enterprises|trading|restaurant|restoran|hardware|mart|supermarket|store|stores|shop|shops|company|co\.|ltd|limited|pte|perniagaan|kedai|perusahaan|pharmacy|clinic|medical|hotel|cafe|bakery|electrical|electronics|food|kopitiam|stationery|books|hypermarket') THEN 12.0 ELSE 0.0 END)
-           + (-8.0) * len(list_filter(['date', 'time', 'cashier', 'member', 'tel', 'phone', 'fax', 'tax', 'gst', 'qty', 'amount', 'total', 'change', 'cash', 'invoice', 'receipt', 'bill', 'ref', 'no:', 'thank you', 'www.', 'http', 'subtotal', 'sub-total', 'discount', 'address', 'email', '@'], lambda w: contains(lower(x), w)))
-           + (CASE WHEN length(x) BETWEEN 5 AND 60 THEN 0.12 * length(x)
-                   WHEN length(x) > 60 THEN -0.15 * (length(x) - 60)
-                   WHEN length(x) < 3 THEN -100.0 ELSE 0.0 END)
-           + (CASE WHEN length(regexp_replace(x, '[^0-9]', '', 'g')) >= 5 THEN -10.0
-                   WHEN length(regexp_replace(x, '[^0-9]', '', 'g')) >= 3 THEN -4.0 ELSE 0.0 END)
-           + (CASE WHEN regexp_matches(x, '\b[0-9]{5}\b') THEN -15.0 ELSE 0.0 END)
-           + (CASE WHEN regexp_full_match(x, '[0-9\s.\-/]+') THEN -30.0 ELSE 0.0 END),
+      's': greatest(CAST(0.0 AS DOUBLE), CAST(18.0 AS DOUBLE) - CAST(3.0 AS DOUBLE) * (i - 1))
+           + (CASE WHEN regexp_matches(lower(x), 'sdn|bhd|s/b|enterprise|enterprises|trading|restaurant|restoran|hardware|mart|supermarket|store|stores|shop|shops|company|co\.|ltd|limited|pte|perniagaan|kedai|perusahaan|pharmacy|clinic|medical|hotel|cafe|bakery|electrical|electronics|food|kopitiam|stationery|books|hypermarket') THEN CAST(12.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END)
+           + (CAST(-8.0 AS DOUBLE)) * len(list_filter(['date', 'time', 'cashier', 'member', 'tel', 'phone', 'fax', 'tax', 'gst', 'qty', 'amount', 'total', 'change', 'cash', 'invoice', 'receipt', 'bill', 'ref', 'no:', 'thank you', 'www.', 'http', 'subtotal', 'sub-total', 'discount', 'address', 'email', '@'], lambda w: contains(lower(x), w)))
+           + (CASE WHEN length(x) BETWEEN 5 AND 60 THEN CAST(0.12 AS DOUBLE) * length(x)
+                   WHEN length(x) > 60 THEN CAST(-0.15 AS DOUBLE) * (length(x) - 60)
+                   WHEN length(x) < 3 THEN CAST(-100.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END)
+           + (CASE WHEN length(regexp_replace(x, '[^0-9]', '', 'g')) >= 5 THEN CAST(-10.0 AS DOUBLE)
+                   WHEN length(regexp_replace(x, '[^0-9]', '', 'g')) >= 3 THEN CAST(-4.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END)
+           + (CASE WHEN regexp_matches(x, '\b[0-9]{5}\b') THEN CAST(-15.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END)
+           + (CASE WHEN regexp_full_match(x, '[0-9\s.\-/]+') THEN CAST(-30.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END),
       'r': -i, 't': x}) AS cands,
     list_transform(cl, lambda x: lower(x)) AS low
   FROM base),
 picked AS (
   SELECT *,
-    list_sort(cands, 'DESC')[1].t AS best_line,
+    list_sort(cands, 'DESC')[1].t AS best_line, list_sort(cands, 'DESC')[1].s AS best_score,
     coalesce(
       nullif(regexp_extract(array_to_string(cl, chr(10)), '\b[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}\b'), ''),
       nullif(regexp_extract(array_to_string(cl, chr(10)), '\b[0-9]{2}[-/][0-9]{2}[-/][0-9]{4}\b'), ''),
