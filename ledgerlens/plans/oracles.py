@@ -23,7 +23,7 @@ def _read(name: str) -> str:
 SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
           "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters",
           "{stats}": "_stats_only", "{latest}": "_latest", "{tuned}": "_tuned", "{verdicts}": "_verdicts",
-          "{tokens}": "_tokens"}
+          "{tokens}": "_tokens", "{dated}": "_dated"}
 # Parts may use later parts ({tuned} uses {verdicts}), so they are replaced in this order.
 
 
@@ -42,10 +42,11 @@ def all_sql() -> dict[str, str]:
 
 
 # Results that agree with the jobs only up to floating-point rounding: means
-# and deviations summed in a different order, and a different exp().
+# and deviations summed in a different order, a different exp(), and
+# ln(1 + x) in place of log1p(x).
 ROUNDING_ONLY = frozenset({
     "class_length_summary", "describe_totals", "vendor_summary", "rule_probability",
-    "flag_vendor_total_outliers", "rules_only_scores", "worst_errors",
+    "flag_vendor_total_outliers", "rules_only_scores", "worst_errors", "basic_features", "text_features",
 })
 
 
