@@ -31,6 +31,13 @@ def test_parse_receipt_json_odd_lines(spark):
     assert out[7]["ocr_lines"] == ["x", None] and out[7]["vendor"] == "ÉCOLE"
 
 
+def test_unquoted_nan_value_is_malformed(spark):
+    # Made-up line whose nested label holds an unquoted NaN, which is not JSON.
+    line = '{"id": "in9", "label": {"is_forged": NaN, "fraud_type": null}}'
+    df = spark.createDataFrame([("f", 1, line)], RAW_SCHEMA)
+    assert records.parse_receipt_json(df).first()["status"] == "malformed"
+
+
 def test_strict_mode_fails(spark):
     df = spark.createDataFrame([("f", 1, "{oops")], RAW_SCHEMA)
     with pytest.raises(Exception):
