@@ -23,7 +23,8 @@ def _read(name: str) -> str:
 SHARED = {"{normalized}": "_normalized", "{train_stats}": "_train_stats", "{labelled}": "_labelled",
           "{extracted}": "_extracted", "{boxes}": "_boxes", "{money}": "_money", "{clusters}": "_clusters",
           "{stats}": "_stats_only", "{latest}": "_latest", "{tuned}": "_tuned", "{verdicts}": "_verdicts",
-          "{tokens}": "_tokens", "{dated}": "_dated", "{regions}": "_regions"}
+          "{tokens}": "_tokens", "{dated}": "_dated", "{regions}": "_regions", "{detections}": "_detections",
+          "{review}": "_review"}
 # Parts may use later parts ({tuned} uses {verdicts}), so they are replaced in this order.
 
 
