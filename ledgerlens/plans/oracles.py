@@ -48,6 +48,7 @@ def all_sql() -> dict[str, str]:
 ROUNDING_ONLY = frozenset({
     "class_length_summary", "describe_totals", "vendor_summary", "rule_probability",
     "flag_vendor_total_outliers", "rules_only_scores", "worst_errors", "basic_features", "text_features",
+    "field_features", "tfidf_vectors",
 })
 
 
