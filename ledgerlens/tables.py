@@ -27,7 +27,12 @@ def load(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            current = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (for example remote clients) read as they are.
+            return df
+        if current < target:
             df = df.repartition(target)
     return df
