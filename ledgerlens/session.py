@@ -42,12 +42,19 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh folder under
-    the system temporary directory is created and registered once.
+    On a cluster the setting must name a folder every executor can reach, so
+    a missing setting is an error there.  Only a local-mode session (tests,
+    a laptop) gets a fresh folder of its own, created and registered once.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a shared folder (for example on "
+            "HDFS or object storage) so checkpoints and job outputs survive lost executors"
+        )
     local = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
