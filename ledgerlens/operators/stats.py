@@ -28,26 +28,38 @@ def _kept(rows: DataFrame, vendor: str, value: str) -> DataFrame:
     )
 
 
-def _global_running_counts(counts: DataFrame, value: str, weight: str) -> DataFrame:
-    """Running counts over all rows sorted by ``value``, without one task.
-
-    Rows are range-partitioned on the value; each partition's total becomes
-    an offset (a table with one row per partition), and the running count
-    inside each partition is a window partitioned by partition id.
+def _running_counts(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """Running counts of ``weight`` over ``value`` sorted within each key.
+
+    No group has to fit in one task: rows are range-partitioned on
+    (keys, value), so a key holding a large share of all values spans
+    several partitions.  Each (partition, key) total becomes an offset (a
+    table of about one row per key plus one per partition), and the running
+    count inside a partition is a window over (partition, key).  Adds
+    ``__pid`` (range partition), ``__cum`` (running count) and ``__n`` (the
+    key's total weight).
     """
     n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, value).withColumn("__pid", F.spark_partition_id())
-    totals = ranged.groupBy("__pid").agg(F.sum(weight).alias("__pt"))
+    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("__pid", F.spark_partition_id())
+    totals = ranged.groupBy("__pid", *keys).agg(F.sum(weight).alias("__pt"))
+    per_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     offsets = totals.select(
-        "__pid",
-        F.coalesce(F.sum("__pt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("__pid").alias("__opid"),
+        *[F.col(k).alias(f"__o_{k}") for k in keys],
+        F.coalesce(F.sum("__pt").over(per_key.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__off"),
-        F.sum("__pt").over(Window.orderBy("__pid").rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
+        F.sum("__pt").over(per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
     )
-    run = Window.partitionBy("__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(offsets), "__pid").withColumn(
-        "__cum", F.col("__off") + F.sum(weight).over(run)).drop("__pid", "__off")
+    cond = F.col("__pid") == F.col("__opid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    # With keys the offset table grows with the number of keys, so adaptive
+    # execution decides at run time whether it is small enough to broadcast.
+    joined = ranged.join(offsets if keys else F.broadcast(offsets), cond).drop(
+        "__opid", *[f"__o_{k}" for k in keys])
+    run = Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    return joined.withColumn("__cum", F.col("__off") + F.sum(weight).over(run)).drop("__off")
 
 
 def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
@@ -56,16 +68,10 @@ def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str)
     Running counts over the values sorted within each key locate the middle
     one or two positions; with two, the result is ``0.5·a + 0.5·b``, the
     same interpolation as ``percentile``.  Work grows with distinct values,
-    not rows.
+    not rows, and a key with many distinct values is split over tasks.
     Returns keys, ``n`` (total weight) and ``median``.
     """
-    if keys:
-        part = Window.partitionBy(*keys)
-        run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        w = counts.withColumn("__cum", F.sum(weight).over(run)).withColumn("__n", F.sum(weight).over(
-            part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    else:
-        w = _global_running_counts(counts, value, weight)
+    w = _running_counts(counts, keys, value, weight)
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.ceil((F.col("__n") + 1) / 2)
     before = F.col("__cum") - F.col(weight)

@@ -130,3 +130,20 @@ def test_score_does_not_depend_on_partitioning(spark, totals):
     df = spark.createDataFrame([("a20", "A", 20.0), ("b", "B", 400.0)], "id string, vendor string, total_num double")
     again = {r["id"]: r["score"] for r in rules.rule_verdicts(stats.join_vendor_stats(df.repartition(3), st)).collect()}
     assert again == {k: v["score"] for k, v in base.items()}
+
+
+def test_hot_vendor_medians_span_partitions_and_match_percentile(spark):
+    from pyspark.sql import functions as F
+
+    # One vendor holds most rows and most distinct values; others are small, with repeats and odd sizes.
+    hot = [("hot", float(v % 997) + 0.25 * (v % 3)) for v in range(3000)]
+    small = [("one", 7.0), ("pair", 1.0), ("pair", 4.0), ("even", 2.0), ("even", 2.0), ("even", 9.0), ("even", 11.0)]
+    df = spark.createDataFrame(hot + small, "vendor string, total_num double")
+    counts = df.groupBy("vendor", F.col("total_num").alias("x")).agg(F.count(F.lit(1)).alias("c"))
+    spread = stats._running_counts(counts, ["vendor"], "x", "c").where(F.col("vendor") == "hot").select(
+        "__pid").distinct().count()
+    assert spread > 1
+    got = {r["vendor"]: (r["n"], r["median"]) for r in stats.weighted_median(counts, ["vendor"], "x", "c").collect()}
+    want = {r["vendor"]: (r["n"], r["m"]) for r in df.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("total_num", 0.5).alias("m")).collect()}
+    assert got == want
