@@ -84,10 +84,11 @@ def total_line_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def same_line_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layout.explode_boxes(scans(spark, tables_dir)).select(
-        "id", F.col("b.box_no").alias("box_no"),
-        F.transform("b.line", lambda m: m["box_no"]).alias("line_box_nos"),
-        F.col("b.line_text").alias("line_text"),
+    lines = layout.same_line_members(layout.reading_order(boxes(spark, tables_dir)))
+    return lines.select(
+        "id", "box_no",
+        F.transform("line", lambda m: m["box_no"]).alias("line_box_nos"),
+        F.array_join(F.transform("line", lambda m: m["text"]), " ").alias("line_text"),
     )
 
 
