@@ -1,47 +1,77 @@
-"""Row numbers within groups without holding a group in one task.
+"""Row numbers and running sums within groups without one task per group.
 
 A window partitioned by a group key sorts every row of that group in one
 task.  When one key may hold a large share of all rows (one huge box file,
-one hot scan), :func:`rank_within` spreads the group instead: rows are
-range-partitioned on (keys, order), each (partition, key) block counts its
-rows, and a small table of per-block offsets (about one row per key plus
-one per partition) turns the row number inside a block into the row number
-inside the whole group.  Both uses of the range-partitioned rows come from
-one exchange, which Spark reuses, so they see the same partition bounds.
+one hot scan, one busy vendor), the group is cut into blocks instead: a
+coarse bucket of the sort value that never decreases along the sort order
+(for example ``floor(line_no / 4096)``).  Each (key, block) counts its rows
+with a map-side combined aggregate, a small table of per-block offsets
+(one row per key and block) turns a position inside a block into a position
+inside the whole group, and the window runs per (key, block).
+
+Blocks are values, not partition ids, so every pass over the input sees the
+same blocks, and a recomputed task after a lost executor gives the same
+answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based row number of each row within its ``keys``
-    group, ascending by ``order`` (nulls first, as in a window).
-
-    ``partitions`` defaults to the session's shuffle partitions.
-    """
-    keys, order = list(keys), list(order)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *keys, *order).withColumn("__rp", F.spark_partition_id())
-    sizes = ranged.groupBy("__rp", *keys).agg(F.count(F.lit(1)).alias("__sz"))
+def _block_offsets(blocked: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+    """(keys, block) with the total weight of earlier blocks of the key
+    (``__off``) and of the whole key (``__n``)."""
+    sizes = blocked.groupBy(*keys, "__blk").agg(F.sum(weight).alias("__sz"))
     per_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    offsets = sizes.select(
-        F.col("__rp").alias("__orp"),
+    return sizes.select(
         *[F.col(k).alias(f"__ok_{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("__sz").over(per_key.orderBy("__rp").rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("__blk").alias("__oblk"),
+        F.coalesce(F.sum("__sz").over(per_key.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__off"),
+        F.sum("__sz").over(per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
     )
-    cond = F.col("__rp") == F.col("__orp")
+
+
+def _with_offsets(df: DataFrame, keys: list[str], block: Column, weight: Column) -> DataFrame:
+    blocked = df.withColumn("__blk", block)
+    offsets = _block_offsets(blocked, keys, weight)
+    cond = F.col("__blk").eqNullSafe(F.col("__oblk"))
     for i, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"__ok_{i}"))
-    # The offset table grows with the number of keys; adaptive execution
-    # broadcasts it only when its measured size is small.
-    joined = ranged.join(offsets, cond).drop("__orp", *[f"__ok_{i}" for i in range(len(keys))])
-    inside = Window.partitionBy("__rp", *keys).orderBy(*order)
+    # The offset table grows with keys and blocks; adaptive execution
+    # broadcasts it only when its measured size is small and otherwise
+    # splits a skewed (key, block) partition of the join.
+    return blocked.join(offsets, cond).drop("__oblk", *[f"__ok_{i}" for i in range(len(keys))])
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                block: Column) -> DataFrame:
+    """Add ``name``: the 1-based row number of each row within its ``keys``
+    group, ascending by ``order`` (nulls first, as in a window).
+
+    ``block`` must not decrease along ``order`` within a group; it is
+    usually a coarse bucket of the first order column.
+    """
+    keys, order = list(keys), list(order)
+    joined = _with_offsets(df, keys, block, F.lit(1))
+    inside = Window.partitionBy(*keys, "__blk").orderBy(*order)
     return joined.withColumn(name, (F.col("__off") + F.row_number().over(inside)).cast("int")).drop(
-        "__rp", "__off")
+        "__blk", "__off", "__n")
+
+
+def running_sum_within(df: DataFrame, keys: Sequence[str], value: str, weight: str,
+                       block: Column) -> DataFrame:
+    """Add ``__cum`` (running sum of ``weight`` ascending by ``value``, the
+    current row included), ``__n`` (the key's total weight) and ``__blk``.
+
+    ``block`` must not decrease with ``value``.
+    """
+    keys = list(keys)
+    joined = _with_offsets(df, keys, block, F.col(weight))
+    inside = Window.partitionBy(*keys, "__blk").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    return joined.withColumn("__cum", F.col("__off") + F.sum(weight).over(inside)).drop("__off")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import running_sum_within
+
 STATS_COLUMNS = ("vendor", "is_global", "count", "median", "mad")
 
 
@@ -31,35 +33,12 @@ def _kept(rows: DataFrame, vendor: str, value: str) -> DataFrame:
 def _running_counts(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """Running counts of ``weight`` over ``value`` sorted within each key.
 
-    No group has to fit in one task: rows are range-partitioned on
-    (keys, value), so a key holding a large share of all values spans
-    several partitions.  Each (partition, key) total becomes an offset (a
-    table of about one row per key plus one per partition), and the running
-    count inside a partition is a window over (partition, key).  Adds
-    ``__pid`` (range partition), ``__cum`` (running count) and ``__n`` (the
-    key's total weight).
+    No group has to fit in one task: the values of a key are cut into unit
+    blocks (``floor(value)``), each block gets the count of the blocks below
+    it, and the window runs per (key, block).  Adds ``__cum`` (running
+    count), ``__n`` (the key's total weight) and ``__blk``.
     """
-    n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, *keys, value).withColumn("__pid", F.spark_partition_id())
-    totals = ranged.groupBy("__pid", *keys).agg(F.sum(weight).alias("__pt"))
-    per_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    offsets = totals.select(
-        F.col("__pid").alias("__opid"),
-        *[F.col(k).alias(f"__o_{k}") for k in keys],
-        F.coalesce(F.sum("__pt").over(per_key.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__off"),
-        F.sum("__pt").over(per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__n"),
-    )
-    cond = F.col("__pid") == F.col("__opid")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
-    # With keys the offset table grows with the number of keys, so adaptive
-    # execution decides at run time whether it is small enough to broadcast.
-    joined = ranged.join(offsets if keys else F.broadcast(offsets), cond).drop(
-        "__opid", *[f"__o_{k}" for k in keys])
-    run = Window.partitionBy("__pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    return joined.withColumn("__cum", F.col("__off") + F.sum(weight).over(run)).drop("__off")
+    return running_sum_within(counts, keys, value, weight, block=F.floor(F.col(value)))
 
 
 def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:

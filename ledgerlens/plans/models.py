@@ -360,7 +360,7 @@ def top_coefficients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 def _measure(scored: DataFrame, model: str, split: str) -> DataFrame:
     s = scored.select(F.col("is_forged").alias("label"), "prediction", "forged_prob")
     m = ev.classification_metrics(s.withColumn("predicted", F.col("prediction")))
-    auc = ev.roc_auc(s.select("label", F.col("forged_prob").alias("score")), partitions=8).select("auc")
+    auc = ev.roc_auc(s.select("label", F.col("forged_prob").alias("score"))).select("auc")
     return m.crossJoin(auc).select(
         F.lit(model).alias("model"), F.lit(split).alias("split"), "n", "accuracy", "precision", "recall", "f1",
         F.col("auc").alias("roc_auc"))

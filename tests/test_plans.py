@@ -40,12 +40,12 @@ def unpartitioned_windows(text):
 
 
 def test_no_window_over_all_rows(spark, small_dir):
-    # Only the per-partition totals table (one row per partition) is ordered
-    # without partition keys; receipt rows never are.
+    # Only the per-block totals table (one row per block of values) is
+    # ordered without partition keys; receipt rows never are.
     for job in (receipts.global_robust_z, receipts.basic_features, receipts.rule_verdicts,
                 receipts.vendor_total_stats):
         heads = unpartitioned_windows(plan_text(job(spark, small_dir)))
-        assert all("__pid" in h for h in heads), heads
+        assert all("__blk" in h for h in heads), heads
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):

@@ -1,4 +1,4 @@
-"""Row numbers within groups computed over range partitions."""
+"""Row numbers within groups computed per block plus an offset."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,16 +11,16 @@ def test_rank_within_matches_window_with_a_hot_key(spark):
     rows = [("hot", (v * 7919) % 2003, v) for v in range(2000)]
     rows += [("a", 5, 0), ("a", 1, 1), ("b", 3, 0), (None, 2, 0), (None, 1, 1)]
     df = spark.createDataFrame(rows, "k string, y int, n int")
-    got = rank_within(df, ["k"], ["y", "n"], "rank", partitions=8)
+    got = rank_within(df, ["k"], ["y", "n"], "rank", block=F.floor(F.col("y") / 100))
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("y", "n")))
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
     assert got.count() == df.count()
 
 
-def test_rank_within_spreads_a_hot_key(spark):
-    rows = [("hot", v) for v in range(4000)] + [("cold", 1)]
+def test_rank_within_one_block_per_row_and_one_block_in_all(spark):
+    rows = [("hot", v) for v in range(500)] + [("cold", 1), ("cold", 1)]
     df = spark.createDataFrame(rows, "k string, y int")
-    ranged = df.repartitionByRange(8, "k", "y").where(F.col("k") == "hot")
-    assert ranged.select(F.spark_partition_id()).distinct().count() > 1
-    got = rank_within(df, ["k"], ["y"], "rank", partitions=8).where(F.col("k") == "hot")
-    assert got.where(F.col("rank") != F.col("y") + 1).count() == 0
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("y")))
+    for block in (F.col("y"), F.lit(0)):
+        got = rank_within(df, ["k"], ["y"], "rank", block=block)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

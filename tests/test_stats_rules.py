@@ -101,7 +101,7 @@ def test_roc_auc_matches_brute_force(spark):
     rnd = random.Random(7)
     pairs = [(rnd.randint(0, 1), round(rnd.random(), 1)) for _ in range(300)]
     df = spark.createDataFrame(pairs, "label int, score double")
-    got = ev.roc_auc(df, partitions=5).first()
+    got = ev.roc_auc(df, blocks=5).first()
     assert got["auc"] == pytest.approx(brute_auc(pairs))
     assert got["n"] == 300
 
@@ -141,7 +141,7 @@ def test_hot_vendor_medians_span_partitions_and_match_percentile(spark):
     df = spark.createDataFrame(hot + small, "vendor string, total_num double")
     counts = df.groupBy("vendor", F.col("total_num").alias("x")).agg(F.count(F.lit(1)).alias("c"))
     spread = stats._running_counts(counts, ["vendor"], "x", "c").where(F.col("vendor") == "hot").select(
-        "__pid").distinct().count()
+        "__blk").distinct().count()
     assert spread > 1
     got = {r["vendor"]: (r["n"], r["median"]) for r in stats.weighted_median(counts, ["vendor"], "x", "c").collect()}
     want = {r["vendor"]: (r["n"], r["m"]) for r in df.groupBy("vendor").agg(
