@@ -101,12 +101,9 @@ def money_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_right_of_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_box = scans(spark, tables_dir).select("id", F.explode(F.transform(
-        "boxes", lambda b: F.struct(b["box_no"].alias("box_no"), layout.money_right_of(F.col("boxes"), b).alias("m"))
-    )).alias("x"))
+    per_box = layout.nearest_money_right(layout.reading_order(boxes(spark, tables_dir)))
     return per_box.select(
-        "id", F.col("x.box_no").alias("box_no"), F.col("x.m.box_no").alias("right_box_no"),
-        F.col("x.m.cleaned").alias("right_amount"),
+        "id", "box_no", F.col("m.box_no").alias("right_box_no"), F.col("m.cleaned").alias("right_amount"),
     )
 
 
