@@ -93,11 +93,19 @@ def same_line_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layout.explode_boxes(scans(spark, tables_dir), "has_dollar").select(
-        "id", F.col("b.box_no").alias("box_no"), F.col("b.cleaned").alias("cleaned"),
-        F.col("b.is_money").alias("is_money"), F.col("b.amount").alias("amount"),
-        F.col("has_dollar").alias("file_has_dollar"),
-    )
+    """Per box: its money token and whether its scan uses a dollar sign.
+
+    Per-box expressions plus one map-side combined flag per scan, joined
+    back on the scan id; no scan is gathered into one row.
+    """
+    parsed = boxes(spark, tables_dir)
+    dollar = parsed.groupBy("id").agg(F.bool_or(F.contains(F.col("text"), F.lit("$"))).alias("file_has_dollar"))
+    tokens = parsed.select("id", "box_no", layout.money_clean(F.col("text")).alias("cleaned")).withColumn(
+        "is_money", layout.is_money(F.col("cleaned")))
+    return tokens.select(
+        "id", "box_no", "cleaned", "is_money",
+        F.when(F.col("is_money"), F.col("cleaned").try_cast("decimal(18,2)")).alias("amount"),
+    ).join(dollar, "id")
 
 
 def amount_right_of_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
