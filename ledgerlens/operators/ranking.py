@@ -22,6 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+LAST_BLOCK = 2**63 - 1
+
+
+def value_block(value: Column, per_unit: float = 1.0) -> Column:
+    """``floor(value · per_unit)`` as a block, with NaN in the last block.
+
+    Spark sorts NaN above every number (and infinities clamp to the end
+    blocks), so the blocks never decrease along the value order.
+    """
+    return F.when(F.isnan(value), F.lit(LAST_BLOCK)).otherwise(F.floor(value * F.lit(per_unit)))
+
+
 def _block_offsets(blocked: DataFrame, keys: list[str], weight: Column) -> DataFrame:
     """(keys, block) with the total weight of earlier blocks of the key
     (``__off``) and of the whole key (``__n``)."""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import running_sum_within
+from .ranking import running_sum_within, value_block
 
 STATS_COLUMNS = ("vendor", "is_global", "count", "median", "mad")
 
@@ -38,7 +38,7 @@ def _running_counts(counts: DataFrame, keys: list[str], value: str, weight: str)
     it, and the window runs per (key, block).  Adds ``__cum`` (running
     count), ``__n`` (the key's total weight) and ``__blk``.
     """
-    return running_sum_within(counts, keys, value, weight, block=F.floor(F.col(value)))
+    return running_sum_within(counts, keys, value, weight, block=value_block(F.col(value)))
 
 
 def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:

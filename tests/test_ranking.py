@@ -24,3 +24,22 @@ def test_rank_within_one_block_per_row_and_one_block_in_all(spark):
     for block in (F.col("y"), F.lit(0)):
         got = rank_within(df, ["k"], ["y"], "rank", block=block)
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_running_sum_puts_nan_and_infinities_in_order(spark):
+    from ledgerlens.operators.ranking import running_sum_within, value_block
+
+    inf = float("inf")
+    rows = [(v, 1) for v in (float("nan"), inf, -inf, 2.5, 0.1, -3.0, 1e300, 7.0, 7.0)]
+    df = spark.createDataFrame(rows, "x double, c int")
+    got = running_sum_within(df, [], "x", "c", block=value_block(F.col("x"), 4)).select("x", "__cum", "__n")
+    want = df.withColumn("__cum", F.sum("c").over(Window.orderBy("x").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)))
+    # Equal values may share their running count in either order; compare as multisets per value.
+    def by_value(rows):
+        out = {}
+        for r in rows:
+            out.setdefault(repr(r["x"]), []).append(r["__cum"])
+        return {k: sorted(v) for k, v in out.items()}
+    assert by_value(got.collect()) == by_value(want.collect())
+    assert {r["__n"] for r in got.collect()} == {9}
