@@ -104,7 +104,8 @@ def mix_documents(docs: DataFrame, weights, id_col: str = "doc_id", text_col: st
     parts = placed.where("size > 0").select("row", "source_no", "start", "end", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("block"))
     words = (F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words))
-    taken = (parts.join(uses, ["source_no", "block"])
+    # The number of blocks grows with the input, which the planner can't see through the exploded slots.
+    taken = (parts.join(uses.hint("merge"), ["source_no", "block"])
              .groupBy("row").agg(F.sum(words * F.col("uses")).alias("taken")))
     return (bucketed.join(taken, "row", "left")
             .select("id", "source", "size", "source_size", "target",
