@@ -13,8 +13,8 @@ larger ones on the first ``SECTIONS``, which misses a pair exactly at the
 threshold with a chance below 2e-8, and more similar pairs far less often.
 
 Copies and near-copies come in groups of any size.  Equal sets are joined as
-one; each section's members are compared with one of them first, and other
-pairs only if that left them unconnected.
+one; each set is compared with its most frequent partner first, and with others
+only if that left them unconnected.
 """
 
 from __future__ import annotations
@@ -128,23 +128,7 @@ def _sets(docs: DataFrame, bands: Bands, width: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared on all their shingles."""
-    # Sketches never differ by more than the sets do, so most wrong pairs end here.
-    def side(name):
-        return nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-
-    sketched = pairs.join(side("a"), "a").join(side("b"), "b")
-    words = F.least(F.size("sketch_a"), F.size("sketch_b"))
-
-    def folded(name):
-        column = F.col(name)
-        half = (F.size(column) / 2).cast("int")
-        return F.when(F.size(column) <= words, column).otherwise(F.zip_with(
-            F.slice(column, F.lit(1), half), F.slice(column, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
-
-    apart = F.aggregate(F.zip_with(folded("sketch_a"), folded("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda s, x: s + x)
-    total = F.col("size_a") + F.col("size_b")
-    likely = written(sketched.where(apart * (100 + percent) <= total * (100 - percent)).select("a", "b"), "likely-pairs")
+    likely = written(pairs, "likely-pairs")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,10 +138,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
                 yield pa.RecordBatch.from_arrays([pa.array([set_mark(s) for s in found], pa.int64()),
                                                   pa.array([s.tobytes() for s in found], pa.binary())], ["node", "shingles"])
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = nodes.join(wanted, "node").select("id")
-    texts = docs.join(sources.distinct(), "id", "left_semi").select("text")
-    sets = written(texts.mapInArrow(shingled, "node long, shingles binary").join(wanted, "node", "left_semi")
+    wanted = nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    texts = docs.join(wanted, "id", "left_semi").select("text")
+    sets = written(texts.mapInArrow(shingled, "node long, shingles binary")
                    .groupBy("node").agg(F.first("shingles").alias("shingles")), "likely-sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,11 +209,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = sections.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     members = written(sections.join(shared.select("key", "lead"), "key"), "shared-sections")
 
-    links = _verified(members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(),
-                      nodes, docs, percent, width)
-    tree = connected_components(links)
+    # First each node with the one that leads most of its sections: this connects most of what is similar.
+    leads = (members.where("node <> lead").repartition("node").groupBy("node", "lead").count()
+             .groupBy("node").agg(F.max(F.struct("count", "lead"))["lead"].alias("lead")))
+    tree = connected_components(_verified(leads.toDF("b", "a").select("a", "b"), nodes, docs, percent, width))
 
-    # Members that one comparison per section left apart.
+    # Then all members of a section that this left apart.
     open_rows = members.join(tree, "node", "left").select("key", "node", "place", F.coalesce("root", "node").alias("root"))
     rest, depth = None, 0
     while True:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -77,10 +79,11 @@ class Encoder:
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.opening: dict[str, bytes] = {}  # words at the start of a line
         self.following: dict[str, bytes] = {}  # words after a space
+        self.marks: dict[str, bytes] = {}  # punctuation after letters
         self.line_end = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        return [struct.pack(f"<{len(e)}I", *e.ids) if len(e) < 16 else np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> bytes:
@@ -98,12 +101,20 @@ class Encoder:
     def _learn(self, known: dict[str, bytes], words: Iterable[str], before: str) -> None:
         words = set(words)
         new = words.difference(known)
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = words
-            new = list(new)
-            known.update(zip(new, self._ids([before + w for w in new])))
+        if not new:
+            return
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+            new = words
+        # Letters and the marks after them are split anyway, so most new words are known letters with other marks.
+        parts = {w: w.rstrip(string.punctuation) for w in new}
+        marked = [(w, p) for w, p in parts.items() if p != w and p.isalpha()]
+        plain = {w for w in new if parts[w] == w or not parts[w].isalpha()}
+        plain.update(p for _, p in marked if p not in known)
+        known.update(zip(plain, self._ids([before + w for w in plain])))
+        marks = list({w[len(p):] for w, p in marked}.difference(self.marks))
+        self.marks.update(zip(marks, self._ids(marks)))
+        known.update((w, known[p] + self.marks[w[len(p):]]) for w, p in marked)
 
 
 @lru_cache(maxsize=1)
