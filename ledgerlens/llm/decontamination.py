@@ -151,13 +151,15 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text
     tests = tests.select(F.col(item_col).alias("item"), F.coalesce(item_text_col, F.lit("")).alias("text"))
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     items = written(_items(tests), "test-seeds")
-    regions = written(_regions(docs, *_filter(items)), "likely-hits")
-    hits = regions.select("id", "start", "words", F.explode("hits").alias("hit")).select(
-        "id", "start", F.col("words").alias("text"), "hit.*")
-    # One comparison per region and way to lay the item along it.
-    aligned = (hits.withColumnRenamed("at", "text_at").join(items, "seed")
-               .withColumn("shift", F.col("text_at") - F.col("at"))
-               .groupBy("id", "start", "item", "shift").agg(F.first("text").alias("text"), F.first("words").alias("words")))
+    regions = written(_regions(docs, *_filter(items)).withColumn("region", F.monotonically_increasing_id()), "likely-hits")
+    hits = regions.select("region", F.explode("hits").alias("hit")).select(
+        "region", F.col("hit.seed").alias("seed"), F.col("hit.at").alias("text_at"))
+    # One comparison per region and way to lay the item along it; the words follow once these are few.
+    ways = (hits.join(items.select("seed", "item", "at"), "seed")
+            .select("region", "item", (F.col("text_at") - F.col("at")).alias("shift")).distinct())
+    wordings = items.where("at = 0").dropDuplicates(["item", "words"]).select("item", "words")
+    aligned = (ways.join(regions.select("region", "id", "start", F.col("words").alias("text")), "region")
+               .join(wordings, "item"))
     left, right = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("text") - left, F.size("words") - right)
     matched = aligned.select(

@@ -31,7 +31,7 @@ from ledgerlens.session import scratch_path
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 16
 #: Encoded words that a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: White space other than single spaces and line ends.
 UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]")
 
