@@ -111,7 +111,7 @@ def total_value(total: Column) -> Column:
 
 
 # A trailing registration suffix: "(123456-X)" with at least four digits.
-REGISTRATION_SUFFIX = r"\s*\([^)]*\d{4,}[^)]*\)\s*\z"
+REGISTRATION_SUFFIX = r"(?U)\s*\([^)]*\d{4,}[^)]*\)\s*\z"
 
 
 def strip_registration_once(name: Column) -> Column:
@@ -122,7 +122,7 @@ def strip_registration_once(name: Column) -> Column:
 
 def strip_registration_repeated(name: Column) -> Column:
     """Remove trailing registration suffixes until none is left."""
-    out = F.regexp_replace(name, r"(?:\s*\([^)]*\d{4,}[^)]*\)\s*)+\z", "")
+    out = F.regexp_replace(name, r"(?U)(?:\s*\([^)]*\d{4,}[^)]*\)\s*)+\z", "")
     return F.when(out != F.lit(""), out)
 
 

@@ -52,7 +52,7 @@ def rule_probability(df: DataFrame, value: str = "total_num", z_threshold: float
 
 def _z_text(z: Column) -> Column:
     # Two decimals, half away from zero; a decimal never prints as -0.00.
-    return z.cast("decimal(18,2)").cast("string")
+    return F.coalesce(z.try_cast("decimal(18,2)").cast("string"), F.format_string("%.2f", z))
 
 
 def rule_verdicts(df: DataFrame, value: str = "total_num", z_threshold: float = 3.5,

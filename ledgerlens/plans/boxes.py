@@ -202,10 +202,11 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_entity_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truth per scan from JSON (company, else vendor) or the four-line form."""
+    records.accept_repeated_keys(spark)
     et = tables.load(spark, tables_dir, "entity_truth")
     content = strip_ws(F.col("content"))
-    v = F.try_parse_json(content)
-    is_obj = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    v = records.json_object(content)
+    is_obj = v.isNotNull()
     lines = F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(content, r"\r\n|\r|\n"))
 
     def jget(key: str):

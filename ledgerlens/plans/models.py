@@ -136,6 +136,23 @@ def extraction_exact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.exact_match_rates(rows)
 
 
+def false_alarm_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """False-positive rate of the rules over all auxiliary receipts, and per reason behind the alarms.
+
+    The row without a reason is the rate over all; a receipt with several
+    reasons counts under each.  Reasons that only state a measured value are left out.
+    """
+    aux = _latest_norm(spark, tables_dir).where(F.col("id").startswith(AUX))
+    judged = rules.rule_verdicts(stats.join_vendor_stats(aux.withColumn("total_num", total_value(F.col("total"))),
+                                                         _train_stats(spark, tables_dir))).select("is_forged", "reasons")
+    whole = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_forged") == 1).alias("flagged"))
+    reasons = (judged.where("is_forged = 1").select(F.explode(F.array_distinct("reasons")).alias("reason"))
+               .where(~F.contains("reason", F.lit("="))).groupBy("reason").agg(F.count(F.lit(1)).alias("flagged")))
+    rows = whole.select(F.lit(None).cast("string").alias("reason"), "n", "flagged").unionByName(
+        reasons.crossJoin(F.broadcast(whole.select("n"))).select("reason", "n", "flagged"))
+    return rows.withColumn("fp_rate", F.when(F.col("n") > 0, F.col("flagged") / F.col("n")))
+
+
 def false_positive_rate(spark: SparkSession, tables_dir: str, first: int = 500) -> DataFrame:
     aux = _latest_norm(spark, tables_dir).where(F.col("id").startswith(AUX)).orderBy("id").limit(first)
     scored = _rule_scored(aux, _train_stats(spark, tables_dir))
@@ -175,14 +192,14 @@ def inject_forgeries(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 def tfidf_vectors(spark: SparkSession, tables_dir: str, max_terms: int = 4000) -> DataFrame:
     docs = _latest_norm(spark, tables_dir).where(F.col("split") == "train").select("id", "text")
     counts = tfidf.term_counts(docs, "id")
-    vocab = tfidf.fit_vocabulary(counts, "id", max_terms)
+    vocab = tfidf.fit_vocabulary(counts, docs, "id", max_terms)
     return tfidf.tfidf_weights(counts, vocab, "id").select("id", "term", "tf", "idf", "weight")
 
 
 def save_vocabulary(spark: SparkSession, tables_dir: str, path: str, max_terms: int = 4000) -> None:
     """Fit the training vocabulary and save term number, document frequency and idf."""
     docs = _latest_norm(spark, tables_dir).where(F.col("split") == "train").select("id", "text")
-    vocab = tfidf.fit_vocabulary(tfidf.term_counts(docs, "id"), "id", max_terms)
+    vocab = tfidf.fit_vocabulary(tfidf.term_counts(docs, "id"), docs, "id", max_terms)
     vocab.write.mode("overwrite").parquet(path)
 
 
@@ -262,7 +279,7 @@ def _fit_split_model(spark: SparkSession, tables_dir: str, kind: str, settings:
     rows = checkpointed(_primary_latest(spark, tables_dir).withColumn("__row", F.monotonically_increasing_id()))
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
-    vocab = tfidf.fit_vocabulary(tfidf.term_counts(train.select("__row", "text"), "__row"), "__row",
+    vocab = tfidf.fit_vocabulary(tfidf.term_counts(train.select("__row", "text"), "__row"), train, "__row",
                                  settings.max_terms).cache()
     n_terms = vocab.count()
     table = checkpointed(tr.with_class_weights(det.feature_table(train, vocab, "__row", n_terms)))
@@ -329,7 +346,7 @@ def _baseline_tfidf(spark: SparkSession, tables_dir: str, max_terms: int = 3000)
     train = rows.where(F.col("split") == "train")
     counts = tfidf.term_counts(rows.select("__row", "text"), "__row", accents=True).cache()
     train_counts = counts.join(train.select("__row"), "__row")
-    vocab = tfidf.fit_vocabulary(train_counts, "__row", max_terms, min_df=2, fallback_min_df=None).cache()
+    vocab = tfidf.fit_vocabulary(train_counts, train, "__row", max_terms, min_df=2, fallback_min_df=None).cache()
     n_terms = vocab.count()
     weights = tfidf.tfidf_weights(counts, vocab, "__row", sublinear=False)
     packed = weights.groupBy("__row").agg(F.collect_list("term_no").alias("i"), F.collect_list("weight").alias("v"))

@@ -8,7 +8,7 @@ terms AS (
                                         ELSE []::VARCHAR[] END)) AS term
   FROM toks),
 counts AS (SELECT id, term, count(*) AS tf FROM terms GROUP BY id, term),
-n AS (SELECT count(DISTINCT id) AS n FROM counts),
+n AS (SELECT count(*) AS n FROM docs),
 per_term AS (SELECT term, count(*) AS df, sum(tf) AS total FROM counts GROUP BY term),
 floor_df AS (SELECT CASE WHEN count(*) FILTER (WHERE df >= 2) > 0 THEN 2 ELSE 1 END AS m FROM per_term),
 vocab AS (

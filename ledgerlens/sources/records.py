@@ -9,7 +9,7 @@ so it runs unchanged on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import nonempty, normalized_lines, strip_ws
@@ -129,17 +129,40 @@ PARSED_COLUMNS = (
 )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def json_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object and nothing else, else null.
+
+    A parser stops at the end of the first value, so the text is also parsed
+    inside brackets and inside braces: whatever follows the object breaks one
+    of the two.
+    """
+    value = F.try_parse_json(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[1]", "variant").isNull()
+             & F.try_parse_json(F.concat(F.lit('{"only":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
+def _own_members(line: Column, depth: int = 6) -> Column:
+    """The keys and plain numbers of an object, without string values and nested values up to ``depth``."""
+    members = F.regexp_replace(strip_ws(line), r'("(?:[^"\\]++|\\.)*+"\s*:)|"(?:[^"\\]++|\\.)*+"', "$1")
+    members = F.regexp_replace(members, r"^\{|\}$", "")
+    for _ in range(depth):
+        members = F.regexp_replace(members, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "")
+    return members
+
+
 def _json_text(line: Column, variant: Column, key: str) -> Column:
     """A top-level value as text; a JSON number keeps the digits as written."""
     as_text = F.expr(f"try_variant_get(__v, '$.{key}', 'string')")
-    as_num = F.expr(f"try_variant_get(__v, '$.{key}', 'double')")
     kind = F.expr(f"schema_of_variant(try_variant_get(__v, '$.{key}', 'variant'))")
-    raw = F.regexp_extract_all(
-        line, F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), 1
-    )
-    written = F.try_element_at(
-        F.filter(raw, lambda x: x.try_cast("double") == as_num), F.lit(1)
-    )
+    numbers = F.regexp_extract_all(_own_members(line), F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), 1)
+    written = F.try_element_at(numbers, F.lit(-1))
     is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
     return F.when(is_number, F.coalesce(written, as_text)).otherwise(as_text)
 
@@ -152,10 +175,10 @@ def parse_receipt_json(raw: DataFrame, strict: bool = False) -> DataFrame:
     parsed columns, keeping ``file`` and ``line_no``.  With ``strict=True``
     the job fails on a malformed line instead.
     """
+    accept_repeated_keys(raw.sparkSession)
     kept = raw.where(~(strip_ws(F.col("line")) == F.lit("")) & F.col("line").isNotNull())
-    with_v = kept.withColumn("__v", F.try_parse_json(F.col("line")))
-    is_obj = F.expr("schema_of_variant(__v)").startswith("OBJECT")
-    ok = F.col("__v").isNotNull() & is_obj
+    with_v = kept.withColumn("__v", json_object(F.col("line")))
+    ok = F.col("__v").isNotNull()
     status = F.when(ok, F.lit("ok")).otherwise(F.lit("malformed"))
     if strict:
         status = F.when(ok, F.lit("ok")).otherwise(
