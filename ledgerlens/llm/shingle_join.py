@@ -13,8 +13,8 @@ larger ones on the first ``SECTIONS``, which misses a pair exactly at the
 threshold with a chance below 2e-8, and more similar pairs far less often.
 
 Copies and near-copies come in groups of any size.  Equal sets are joined as
-one; each set is compared with its most frequent partner first, and with others
-only if that left them unconnected.
+one; each set is compared with its most frequent partner first, then with its
+closest one, and with all others only if that left them unconnected.
 """
 
 from __future__ import annotations
@@ -158,32 +158,85 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     return compared.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``nodes, roots, sizes, sketches`` of each run of rows with the same key; sketches are folded to equal length."""
+    def packed(group):
+        nodes, roots, sizes = (np.array(c) for c in list(zip(*group))[:3])
+        words = min(len(r[3]) for r in group)
+        return nodes, roots, sizes, np.stack([fold(np.array(r[3], dtype=np.int64).view(np.uint64), words) for r in group])
+
+    key, group = None, []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[0] != key:
+                if len(group) > 1:
+                    yield packed(group)
+                key, group = row[0], []
+            group.append(row[1:])
+    if len(group) > 1:
+        yield packed(group)
+
+
+def _close(i: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``others`` that can be similar to member ``i``, and the places in which their sketches differ from its own."""
+    apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    close = apart * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)
+    return others[close], apart[close]
+
+
+def _by_key(members: DataFrame) -> DataFrame:
+    return members.select("key", "node", "root", "size", "sketch").repartition("key").sortWithinPartitions("key", "node")
+
+
+def _nearest_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """For each node outside its group's largest component, the closest member of another component.
+
+    A member of the largest component is preferred, so that one round connects
+    nearly all of a large group with a number of pairs that grows with its size.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, roots, sizes, sketches in _groups(batches):
+            names, counts = np.unique(roots, return_counts=True)
+            largest = names[counts.argmax()]
+            found = []
+            for i in np.flatnonzero(roots != largest):
+                others, apart = _close(i, np.flatnonzero(roots != roots[i]), sizes, sketches, percent)
+                if len(others):
+                    rank = apart / (sizes[others] + sizes[i]) + (roots[others] != largest)
+                    found.append((nodes[i], rank.min(), nodes[others[rank.argmin()]]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["node", "rank", "other"])
+
+    nearest = (_by_key(members).mapInArrow(pairs, "node long, rank double, other long")
+               .groupBy("node").agg(F.min(F.struct("rank", "other"))["other"].alias("other")))
+    return nearest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs within a group (key) that are not connected yet and whose sketches are close enough."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compare(group):
-            nodes, roots, sizes = (np.array(c) for c in list(zip(*group))[:3])
-            words = min(len(r[3]) for r in group)
-            sketches = np.stack([fold(np.array(r[3], dtype=np.int64).view(np.uint64), words) for r in group])
-            for i in range(len(group) - 1):
-                rest = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
-                apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-                close = rest[apart * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)]
+        for nodes, roots, sizes, sketches in _groups(batches):
+            for i in range(len(nodes) - 1):
+                close, _ = _close(i, i + 1 + np.flatnonzero(roots[i + 1:] != roots[i]), sizes, sketches, percent)
                 if len(close):
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.minimum(nodes[i], nodes[close])), pa.array(np.maximum(nodes[i], nodes[close]))], ["a", "b"])
 
-        key, group = None, []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != key:
-                    yield from compare(group) if len(group) > 1 else ()
-                    key, group = row[0], []
-                group.append(row[1:])
-        yield from compare(group) if len(group) > 1 else ()
+    return _by_key(members).mapInArrow(pairs, "a long, b long").distinct()
 
-    return (members.select("key", "node", "root", "size", "sketch").repartition("key").sortWithinPartitions("key", "node")
-            .mapInArrow(pairs, "a long, b long").distinct())
+
+def _linked(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, root`` after the components at both ends of each link have become one."""
+    ends = links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
+    upper = connected_components(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return written(roots.join(upper.toDF("root", "top"), "root", "left")
+                   .select("node", F.coalesce("top", "root").alias("root")), "set-roots")
+
+
+def _still_open(rows: DataFrame) -> DataFrame:
+    """``key, n`` of the groups whose members are in more than one component."""
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return groups.where("low < high").select("key", "n")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -214,29 +267,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("node").agg(F.max(F.struct("count", "lead"))["lead"].alias("lead")))
     tree = connected_components(_verified(leads.toDF("b", "a").select("a", "b"), nodes, docs, percent, width))
 
-    # Then all members of a section that this left apart.
-    open_rows = members.join(tree, "node", "left").select("key", "node", "place", F.coalesce("root", "node").alias("root"))
-    rest, depth = None, 0
+    # Then the members of sections that this left apart, in groups small enough to compare.
+    roots = written(nodes.select("node").join(tree, "node", "left").select("node", F.coalesce("root", "node").alias("root")),
+                    "set-roots")
+    open_rows = members.select("key", "node", "place").join(roots, "node")
+    apart, depth = None, 0
     while True:
-        groups = open_rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        groups = written(groups.where("low < high").select("key", "n"), "open-groups")
+        groups = written(_still_open(open_rows), "open-groups")
         large = groups.where(F.col("n") > GROUP)
         last = depth == 2 * SECTIONS or large.isEmpty()
-        ready = open_rows.join(groups if last else groups.where(F.col("n") <= GROUP), "key")
-        pairs = _open_pairs(ready.join(nodes.select("node", "size", "sketch"), "node"), percent)
-        rest = pairs if rest is None else rest.union(pairs)
+        ready = open_rows.join(groups if last else groups.where(F.col("n") <= GROUP), "key").select("key", "node")
+        apart = ready if apart is None else apart.union(ready)
         if last:
             break
         depth += 1
         following = F.element_at("keys", ((F.col("place") + depth) % F.size("keys") + 1).cast("int"))
         open_rows = written(open_rows.join(large.select("key"), "key").join(nodes.select("node", "keys"), "node")
                             .withColumn("key", F.xxhash64("key", following)).drop("keys"), "narrower-groups")
-    links = _verified(rest.distinct(), nodes, docs, percent, width)
-    joined = links.join(tree.toDF("a", "root_a"), "a", "left").join(tree.toDF("b", "root_b"), "b", "left")
-    upper = connected_components(joined.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    apart = written(apart, "open-sections")
+    sketches = nodes.select("node", "size", "sketch")
+    nearest = _nearest_pairs(apart.join(roots, "node").join(sketches, "node"), percent)
+    roots = _linked(roots, _verified(nearest, nodes, docs, percent, width))
+
+    # Last, every pair that is still in different components and close enough.
+    rest = apart.join(roots, "node")
+    rest = rest.join(_still_open(rest).select("key"), "key").join(sketches, "node")
+    roots = _linked(roots, _verified(_open_pairs(rest, percent), nodes, docs, percent, width))
 
-    rooted = (nodes.select("node", "id").join(tree, "node", "left").withColumn("root", F.coalesce("root", "node"))
-              .join(upper.toDF("root", "top"), "root", "left").withColumn("root", F.coalesce("top", "root")))
+    rooted = nodes.select("node", "id").join(roots, "node")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
     found = rooted.join(smallest, "root").select("node", "component")
     return sets.select("id", "size", "node").join(found, "node", "left").select(
