@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..functions.text import strip_ws
+from ..functions.text import strip_ws, total_value
 from ..operators import layout
 from ..operators import lines as line_ops
 from ..operators.profiling import top_k
@@ -229,48 +229,37 @@ def _norm_text(c):
     return F.when(c.isNotNull(), F.regexp_replace(strip_ws(F.lower(c)), r"(?U)\s+", " "))
 
 
-def _norm_total(c):
-    t = strip_ws(F.replace(F.replace(strip_ws(F.lower(c)), F.lit("rm"), F.lit("")), F.lit(","), F.lit("")))
-    return t.try_cast("double")
+def _cents(total):
+    """A total without currency mark and thousands commas, rounded to two decimals."""
+    plain = F.replace(F.replace(F.lower(total), F.lit("rm"), F.lit("")), F.lit(","), F.lit(""))
+    return F.round(total_value(plain), 2).try_cast("decimal(38,2)")
 
 
 def box_extraction_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per truth file: predicted and true fields and tolerant matches."""
-    truth = read_entity_truth(spark, tables_dir)
-    pred = fields_from_boxes(spark, tables_dir).select(
-        F.col("id").alias("pid"), F.col("vendor").alias("pred_vendor"), F.col("date").alias("pred_date"),
-        F.col("total").alias("pred_total"),
-    )
-    j = truth.join(pred, truth["id"] == pred["pid"], "left")
-    tp, tt = _norm_total(F.col("pred_total")), _norm_total(F.col("total"))
-    return j.select(
-        "id", "vendor", "date", "total", "pred_vendor", "pred_date", "pred_total",
-        _norm_text(F.col("pred_vendor")).eqNullSafe(_norm_text(F.col("vendor"))).alias("vendor_ok"),
-        _norm_text(F.col("pred_date")).eqNullSafe(_norm_text(F.col("date"))).alias("date_ok"),
-        F.coalesce(F.abs(tp - tt) <= 0.05, F.lit(False)).alias("total_ok"),
-    )
+    """Per truth file: extracted and true fields and whether they match, small differences aside."""
+    truth = read_entity_truth(spark, tables_dir).select("id", *[F.col(c).alias(f"true_{c}") for c in ("vendor", "date", "total")])
+    both = truth.join(fields_from_boxes(spark, tables_dir).select("id", "vendor", "date", "total"), "id", "left")
+
+    def same_text(field: str):
+        return _norm_text(F.col(field)).eqNullSafe(_norm_text(F.col(f"true_{field}"))).alias(f"{field}_match")
+
+    near = F.abs(_cents(F.col("total")) - _cents(F.col("true_total"))) <= F.lit("0.05").cast("decimal(3,2)")
+    return both.select("id", "vendor", "true_vendor", same_text("vendor"), "date", "true_date", same_text("date"),
+                       "total", "true_total", F.coalesce(near, F.lit(False)).alias("total_match"))
 
 
 def evaluate_box_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tolerant per-field accuracy of box extraction against all truth files."""
     m = box_extraction_matches(spark, tables_dir)
-    return m.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.col("vendor_ok").cast("double")).alias("vendor_accuracy"),
-        F.avg(F.col("date_ok").cast("double")).alias("date_accuracy"),
-        F.avg(F.col("total_ok").cast("double")).alias("total_accuracy"),
-    )
+    return m.agg(F.count(F.lit(1)).alias("n"), *[
+        F.avg(F.col(f"{f}_match").cast("double")).alias(f"{f}_accuracy") for f in ("vendor", "date", "total")])
 
 
 def extraction_errors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` field mismatches by id, then vendor, date, total."""
     m = box_extraction_matches(spark, tables_dir)
-    rows = m.select("id", F.inline(F.array(
-        F.struct(F.lit("vendor").alias("field"), F.lit(1).alias("fo"), F.col("vendor").alias("truth"),
-                 F.col("pred_vendor").alias("predicted"), F.col("vendor_ok").alias("ok")),
-        F.struct(F.lit("date").alias("field"), F.lit(2).alias("fo"), F.col("date").alias("truth"),
-                 F.col("pred_date").alias("predicted"), F.col("date_ok").alias("ok")),
-        F.struct(F.lit("total").alias("field"), F.lit(3).alias("fo"), F.col("total").alias("truth"),
-                 F.col("pred_total").alias("predicted"), F.col("total_ok").alias("ok")),
-    ))).where(~F.col("ok"))
+    rows = m.select("id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.lit(i).alias("fo"), F.col(f"true_{f}").alias("truth"),
+                 F.col(f).alias("predicted"), F.col(f"{f}_match").alias("ok"))
+        for i, f in enumerate(("vendor", "date", "total"))]))).where(~F.col("ok"))
     return top_k(rows, [F.asc("id"), F.asc("fo")], k).select("rank", "field", "id", "truth", "predicted")

@@ -24,7 +24,7 @@ from ..operators import rules, stats, tfidf
 from ..operators import training as tr
 from ..operators.profiling import top_k
 from ..session import checkpointed, scratch_path
-from ..sources import records
+from ..sources import records, sinks
 from . import datasets as dsp
 from .receipts import resolve_fields
 
@@ -223,27 +223,40 @@ def _trained(spark: SparkSession, tables_dir: str, settings: det.DetectorSetting
     return det.load_detector(spark, model_dir)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows with a number that stays the same wherever they are used."""
+    return checkpointed(rows.withColumn("__row", F.monotonically_increasing_id()))
+
+
 def score_batches(detector: det.Detector, parsed_ok: DataFrame) -> DataFrame:
     """Predictions for parsed JSON records with supplied or line-extracted fields."""
-    norm = records.normalize_records(parsed_ok.withColumn("__row", F.monotonically_increasing_id()),
-                                     keep=("__row",))
-    resolved = resolve_fields(norm)
+    resolved = _numbered(resolve_fields(records.normalize_records(parsed_ok)))
     scored = det.score(detector, resolved, "__row")
     return scored.select("id", "vendor", "date", "total", "is_forged", "forged_prob")
 
 
-def score_receipt_batches(spark: SparkSession, tables_dir: str,
-                          settings: det.DetectorSettings | None = None) -> DataFrame:
-    detector = _trained(spark, tables_dir, settings)
+def score_receipt_batches(spark: SparkSession, tables_dir: str, settings: det.DetectorSettings | None = None,
+                          model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score incoming JSON Lines receipts and write ``predictions`` and ``quarantine`` below ``out_dir``.
+
+    The detector saved in ``model_dir`` scores them; without one, a detector is
+    trained first.  ``quarantine`` names the file and line of each malformed
+    line.  A rerun replaces both outputs.  Returns the predictions as written.
+    """
+    detector = det.load_detector(spark, model_dir) if model_dir else _trained(spark, tables_dir, settings)
+    out_dir = out_dir or scratch_path(spark, "scored-receipts")
     parsed = records.parse_receipt_json(tables.load(spark, tables_dir, "receipt_json"))
+    sinks.write_json_lines(parsed.where(F.col("status") == "malformed").select("file", "line_no"), f"{out_dir}/quarantine")
     ok = parsed.where(F.col("status") == "ok").drop("status", "file", "line_no", "fraud_type")
-    return score_batches(detector, ok.withColumn("split", F.lit(None).cast("string")))
+    predictions = score_batches(detector, ok.withColumn("split", F.lit(None).cast("string")))
+    sinks.write_predictions(predictions, f"{out_dir}/predictions", with_probability=True)
+    return spark.read.schema(predictions.schema).json(f"{out_dir}/predictions")
 
 
 def evaluate_forgery_detector(spark: SparkSession, tables_dir: str,
                               settings: det.DetectorSettings | None = None) -> DataFrame:
     detector = _trained(spark, tables_dir, settings)
-    test = resolve_fields(_labelled_test(spark, tables_dir)).withColumn("__row", F.monotonically_increasing_id())
+    test = _numbered(resolve_fields(_labelled_test(spark, tables_dir)))
     scored = det.score(detector, test.withColumnRenamed("is_forged", "norm_is_forged"), "__row")
     metrics = ev.classification_metrics(scored.select(F.col("label_value").alias("label"),
                                                       F.col("is_forged").alias("predicted")))
@@ -251,8 +264,7 @@ def evaluate_forgery_detector(spark: SparkSession, tables_dir: str,
     accs = match.agg(*[F.max(F.when(F.col("field") == f, F.col("rate"))).alias(f"{f}_acc")
                        for f in ("vendor", "date", "total")])
     aux = resolve_fields(_latest_norm(spark, tables_dir).where(F.col("id").startswith(AUX)).orderBy("id").limit(500))
-    aux_scored = det.score(detector, aux.withColumn("__row", F.monotonically_increasing_id())
-                           .withColumnRenamed("is_forged", "norm_is_forged"), "__row")
+    aux_scored = det.score(detector, _numbered(aux).withColumnRenamed("is_forged", "norm_is_forged"), "__row")
     fpr = aux_scored.agg(F.avg(F.col("is_forged").cast("double")).alias("fp_rate"))
     row = metrics.crossJoin(accs).crossJoin(fpr)
     rates = F.array_compact(F.array("vendor_acc", "date_acc", "total_acc"))

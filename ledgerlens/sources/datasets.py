@@ -3,7 +3,7 @@
 * A labelled forgery dataset: a CSV-like manifest per split, one OCR text
   file per receipt and a listing of the image files that exist.
 * Region annotations written as Python literals (``True``/``None``, single
-  quotes), turned into JSON with a quote-aware rewrite and ``from_json``.
+  quotes), read by Python's own literal parser in Arrow batches.
 * A third-party receipt set with nested ground truth, flattened to lines.
 
 Every reader is a projection or an equi-join on file names; no file is read
@@ -12,11 +12,19 @@ on the driver.
 
 from __future__ import annotations
 
+import ast
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.text import strip_ws
 
+#: A side or corner beyond this is no number of pixels, and might not fit a double.
+MAX_PIXELS = 1e300
+
 
 def stem(name: Column) -> Column:
     """File name without its last extension."""
@@ -103,56 +111,45 @@ def image_manifest(images: DataFrame) -> DataFrame:
 # Python-literal annotations
 # ---------------------------------------------------------------------------
 
-_SEGMENTS = r"""'(?:[^'\\]|\\.)*'?|"(?:[^"\\]|\\.)*"?|[^'"]+"""
-
 REGION_SCHEMA = (
-    "struct<regions: array<struct<shape_attributes: map<string,string>, "
-    "region_attributes: map<string,string>>>>"
+    "array<struct<region_no: int, x: double, y: double, w: double, h: double, "
+    "entity_type: string, mod_types: array<string>>>"
 )
 
 
-def python_literal_to_json(text: Column) -> Column:
-    """Rewrite bare True/False/None outside quoted strings as JSON literals.
-
-    The text is cut into quoted and unquoted segments; only unquoted ones are
-    rewritten, so the words inside strings stay text.  Single-quoted strings
-    are accepted by ``from_json`` as they are.
-    """
-    segs = F.regexp_extract_all(text, F.lit(_SEGMENTS), 0)
-    fixed = F.transform(segs, lambda s: F.when(
-        s.startswith("'") | s.startswith('"'), s
-    ).otherwise(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        s, r"\bTrue\b", "true"), r"\bFalse\b", "false"), r"\bNone\b", "null")))
-    return F.array_join(fixed, "")
+def rectangle_regions(literal: str | None) -> list[dict]:
+    """Complete rectangles of one annotation, a Python literal; none if it isn't a valid dict."""
+    try:
+        value = ast.literal_eval(literal or "")
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return []
+    regions = value.get("regions") if isinstance(value, dict) else None
+    found = []
+    for number, region in enumerate(regions if isinstance(regions, list) else []):
+        region = region if isinstance(region, dict) else {}
+        shape, attributes = (part if isinstance(part, dict) else {} for part in (
+            region.get("shape_attributes"), region.get("region_attributes")))
+        sides = [shape.get(side) for side in ("x", "y", "width", "height")]
+        if shape.get("name") != "rect" or any(type(side) not in (int, float) or abs(side) > MAX_PIXELS for side in sides):
+            continue
+        entity, changes = attributes.get("Entity type", "Unknown"), attributes.get("Modified area")
+        found.append(dict(zip("xywh", map(float, sides))) | {
+            "region_no": number,
+            "entity_type": None if entity is None else str(entity),
+            "mod_types": [str(k) for k, v in changes.items() if v is True] if isinstance(changes, dict) else [],
+        })
+    return found
+
+
+@F.pandas_udf(StringType())
+def _regions_json(literals: pd.Series) -> pd.Series:
+    return literals.map(lambda literal: json.dumps(rectangle_regions(literal)))
 
 
 def forgery_regions(manifest: DataFrame) -> DataFrame:
     """One row per complete rectangle region of the manifest's annotations."""
-    cell = strip_ws(F.col("forgery_annotations"))
-    empty = cell.isNull() | cell.isin("", "0", "0.0", "None", "nan")
-    parsed = F.from_json(python_literal_to_json(cell), REGION_SCHEMA, {"allowSingleQuotes": "true"})
-    rows = manifest.select("image", "split", F.when(~empty, parsed["regions"]).alias("regions"))
-    exploded = rows.select("image", "split", F.posexplode("regions").alias("region_no", "r"))
-    shape = F.col("r.shape_attributes")
-    attrs = F.col("r.region_attributes")
-
-    def num(key: str) -> Column:
-        return F.try_element_at(shape, F.lit(key)).try_cast("double")
-
-    modified = F.from_json(F.try_element_at(attrs, F.lit("Modified area")), "map<string,string>",
-                           {"allowSingleQuotes": "true"})
-    kept = exploded.where(
-        (F.try_element_at(shape, F.lit("name")) == "rect")
-        & num("x").isNotNull() & num("y").isNotNull() & num("width").isNotNull() & num("height").isNotNull()
-    )
-    return kept.select(
-        "image", "split", F.col("region_no").cast("int").alias("region_no"),
-        num("x").alias("x"), num("y").alias("y"), num("width").alias("w"), num("height").alias("h"),
-        F.when(F.map_contains_key(F.coalesce(attrs, F.create_map().cast("map<string,string>")), F.lit("Entity type")),
-               F.try_element_at(attrs, F.lit("Entity type"))).otherwise(F.lit("Unknown")).alias("entity_type"),
-        F.coalesce(F.map_keys(F.map_filter(modified, lambda k, v: v == "true")),
-                   F.array().cast("array<string>")).alias("mod_types"),
-    )
+    regions = F.from_json(_regions_json(strip_ws(F.col("forgery_annotations"))), REGION_SCHEMA)
+    return manifest.select("image", "split", F.inline(regions))
 
 
 def yolo_label_line(x: Column, y: Column, w: Column, h: Column, img_w: Column, img_h: Column) -> Column:

@@ -112,7 +112,8 @@ def daily_vendor_counts_stream(receipts_stream: DataFrame, late_days: int = LATE
 
     A row arriving more than ``late_days`` after the end of its scan day is
     dropped by a per-row test; the watermark on the scan time (one day
-    longer) lets the engine evict finished days from state.
+    longer) lets the engine evict finished days from state.  Evictable
+    one-day windows follow UTC, so a scan day of another zone has two rows.
     """
     norm = records.normalize_records(receipts_stream).withColumn(
         "event_time", F.col("scanned_at").cast("timestamp"))
@@ -124,7 +125,9 @@ def daily_vendor_counts_stream(receipts_stream: DataFrame, late_days: int = LATE
         .withWatermark("event_time", f"{late_days + 1} days")
         .dropDuplicatesWithinWatermark(["id", "received_at"])
     )
-    return arrivals.groupBy(scan_day.alias("scan_day"), F.col("vendor")).agg(F.count(F.lit(1)).alias("arrivals"))
+    counts = arrivals.groupBy(F.window("event_time", "1 day"), scan_day.alias("scan_day"), "vendor").agg(
+        F.count(F.lit(1)).alias("arrivals"))
+    return counts.select(F.col("window.start").alias("window_start"), "scan_day", "vendor", "arrivals")
 
 
 def daily_vendor_counts_to(spark: SparkSession, receipts_path: str, out_dir: str, checkpoint: str) -> StreamingQuery:
@@ -135,11 +138,10 @@ def daily_vendor_counts_to(spark: SparkSession, receipts_path: str, out_dir: str
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current count per key: the row from the latest batch that updated it."""
+    """Current count per scan day and vendor, from the latest batch that updated each window."""
     changes = spark.read.parquet(out_dir)
-    latest = changes.groupBy("scan_day", "vendor").agg(
-        F.max_by("arrivals", "batch_id").alias("arrivals"))
-    return latest
+    latest = changes.groupBy("window_start", "scan_day", "vendor").agg(F.max_by("arrivals", "batch_id").alias("arrivals"))
+    return latest.groupBy("scan_day", "vendor").agg(F.sum("arrivals").alias("arrivals"))
 
 
 # ---------------------------------------------------------------------------

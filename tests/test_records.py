@@ -116,6 +116,20 @@ def test_python_literal_regions(spark):
     assert got[("e.png", 0)]["entity_type"] == "Unknown" and got[("e.png", 0)]["mod_types"] == []
 
 
+def test_only_valid_literals_and_numbers_make_regions():
+    # Made-up annotations with one fault each.
+    def regions(x="1", changes="{'digital': True}", after=""):
+        return datasets.rectangle_regions(
+            "{'regions': [{'shape_attributes': {'name': 'rect', 'x': " + x + ", 'y': 2, 'width': 3, 'height': 4.5}, "
+            "'region_attributes': {'Entity type': None, 'Modified area': " + changes + "}}]}" + after)
+
+    whole = [{"x": 1.0, "y": 2.0, "w": 3.0, "h": 4.5, "region_no": 0, "entity_type": None, "mod_types": ["digital"]}]
+    assert regions() == regions(changes="{'digital': True,}") == whole
+    assert regions(changes="{'digital': true}") == regions(after=" {}") == regions(x="'1'") == regions(x="True") == []
+    assert regions(changes="{'digital': 'True', 'other': 1}")[0]["mod_types"] == []
+    assert datasets.rectangle_regions(None) == datasets.rectangle_regions("[1]") == []
+
+
 def test_yolo_line(spark):
     df = spark.createDataFrame([(10.0, 20.0, 30.0, 40.0, 100, 200)], "x double, y double, w double, h double, "
                                                                     "img_w int, img_h int")
