@@ -11,15 +11,24 @@ Sections agree more often than the worst case says: each one with a chance of
 at least 1/e.  Sets of up to about 140 shingles are joined on all sections;
 larger ones on the first ``SECTIONS``, which misses a pair exactly at the
 threshold with a chance below 2e-8, and more similar pairs far less often.
+A section without shingles says nothing about a set, so sets that have one are
+joined on their smallest shingles instead: similar sets have one of them in
+common.
+
+Sets of up to ``SHORT`` shingles are joined on what is left of them without the
+few shingles that a similar set can lack.  Such a core tells how similar the
+sets around it are, so a group of any size is linked without comparing pairs.
 
 Copies and near-copies come in groups of any size.  Equal sets are joined as
 one; each set is compared with its most frequent partner first, then with its
-closest one, and with all others only if that left them unconnected.
+closest one, and with all others only if that left them unconnected.  Large
+groups are compared in blocks, which are spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +41,13 @@ from ledgerlens.llm.shingles import constants, mix, shingle_sets, slices
 
 #: Sections that a set is joined on in each of its two size bands.
 SECTIONS = 40
-#: Empty sections are only joined where there are few sections to agree in.
+#: Empty sections only matter where there are few sections to agree in.
 FEW_SECTIONS = 24
-#: Members of a section's group that are compared pairwise; larger groups must agree in the next section too.
+#: Shingles of sets that are joined on their cores.
+SHORT = 11
+#: Members of a section's group that one task compares with as many others; larger groups are cut into blocks.
 GROUP = 4096
-_PLACES = constants(SECTIONS, 7000)
+_PLACES = constants(SECTIONS + 1, 7000)
 
 
 class Bands:
@@ -77,8 +88,11 @@ def section_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         parity = np.zeros(used, dtype=np.uint64)
         if filled.any():
             parity[filled] = np.bitwise_xor.reduceat(shingles[:cuts[-1]], cuts[:-1][filled])
-        keys = mix(parity + _PLACES[:used] * np.uint64(2 * band + 1))
-        out.append(keys if count <= FEW_SECTIONS else keys[filled])
+        out.append(mix(parity + _PLACES[:used] * np.uint64(2 * band + 1))[filled])
+        if count <= FEW_SECTIONS and not filled.all():
+            # Similar sets lack so few of each other's shingles that one of these is in both.
+            smallest = shingles[:len(shingles) * (100 - bands.percent) // 100 + 1]
+            out.append(mix(smallest + _PLACES[SECTIONS:] * np.uint64(2 * band + 1)))
     return np.concatenate(out)
 
 
@@ -105,8 +119,25 @@ def set_mark(shingles: np.ndarray) -> int:
     return int(mix(both[:1] + mix(both[1:]))[0].view(np.int64))
 
 
+def core_marks(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Numbers for what is left of a short set without 0, 1, 2... shingles, as far as a similar set can lack them."""
+    size, out = len(shingles), []
+    if size > SHORT:
+        return out
+    for lacking in range(size * (100 - percent) // 100 + 1):
+        rest = shingles[np.array(list(combinations(range(size), size - lacking)))]
+        sums = np.add.reduce(rest, axis=1) + np.uint64(size - lacking)
+        out.append(mix(np.bitwise_xor.reduce(rest, axis=1) + mix(sums)))
+    return out
+
+
 def _sets(docs: DataFrame, bands: Bands, width: int) -> DataFrame:
-    """Per row of ``docs`` (id, text): ``id, size, node, keys, sketch``; ``node`` stands for the shingle set."""
+    """Per row of ``docs`` (id, text): ``id, size, node, keys, cores, sketch``; ``node`` stands for the shingle set."""
+    def keys(shingles: np.ndarray) -> np.ndarray:
+        # Cores link all sets that are similar to a very short one.
+        alone = len(shingles) * 100 // bands.percent <= SHORT
+        return shingles[:0] if alone else section_keys(shingles, bands)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
@@ -117,13 +148,30 @@ def _sets(docs: DataFrame, bands: Bands, width: int) -> DataFrame:
                     batch.column(0)[first:last],
                     pa.array([len(s) for s in found], pa.int64()),
                     pa.array([set_mark(s) if ok else None for s, ok in zip(found, some)], pa.int64()),
-                    pa.array([section_keys(s, bands).view(np.int64) if ok else None for s, ok in zip(found, some)],
-                             pa.list_(pa.int64())),
+                    pa.array([keys(s).view(np.int64) if ok else None for s, ok in zip(found, some)], pa.list_(pa.int64())),
+                    pa.array([[c.view(np.int64) for c in core_marks(s, bands.percent)] if ok else None
+                              for s, ok in zip(found, some)], pa.list_(pa.list_(pa.int64()))),
                     pa.array([parity_sketch(s).view(np.int64) if ok else None for s, ok in zip(found, some)],
                              pa.list_(pa.int64())),
-                ], ["id", "size", "node", "keys", "sketch"])
+                ], ["id", "size", "node", "keys", "cores", "sketch"])
+
+    return docs.mapInArrow(sets, f"id {docs.dtypes[0][1]}, size long, node long, keys array<long>, "
+                                 "cores array<array<long>>, sketch array<long>")
 
-    return docs.mapInArrow(sets, f"id {docs.dtypes[0][1]}, size long, node long, keys array<long>, sketch array<long>")
+
+def _core_links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar short sets that connect all of them.
+
+    Two sets with a core in common are similar if they hold few enough other
+    shingles.  If any two are, both are similar to the set with the fewest.
+    """
+    cores = (nodes.select("node", "size", F.posexplode("cores").alias("more", "cores"))
+             .select("node", (F.col("size") - F.col("more")).alias("common"), "more", F.explode("cores").alias("core")))
+    least = (cores.groupBy("core").agg(F.min(F.struct("more", "node")).alias("least"), F.count("*").alias("n"))
+             .where("n > 1").select("core", "least"))
+    similar = 100 * F.col("common") >= percent * (F.col("common") + F.col("more") + F.col("least.more"))
+    return (cores.join(least, "core").where(similar & (F.col("node") != F.col("least.node")))
+            .select(F.col("least.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -158,12 +206,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     return compared.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``nodes, roots, sizes, sketches`` of each run of rows with the same key; sketches are folded to equal length."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``nodes, roots, asks, answers, open, sizes, sketches`` of each run of rows with the same key.
+
+    Sketches are folded to equal length.
+    """
     def packed(group):
-        nodes, roots, sizes = (np.array(c) for c in list(zip(*group))[:3])
-        words = min(len(r[3]) for r in group)
-        return nodes, roots, sizes, np.stack([fold(np.array(r[3], dtype=np.int64).view(np.uint64), words) for r in group])
+        *columns, sketches = zip(*group)
+        words = min(map(len, sketches))
+        return *map(np.array, columns), np.stack([fold(np.array(s, dtype=np.int64).view(np.uint64), words) for s in sketches])
 
     key, group = None, []
     for batch in batches:
@@ -184,45 +235,67 @@ def _close(i: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray,
     return others[close], apart[close]
 
 
-def _by_key(members: DataFrame) -> DataFrame:
-    return members.select("key", "node", "root", "size", "sketch").repartition("key").sortWithinPartitions("key", "node")
-
+def _blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members (key, node, root) of groups in several components, dealt into blocks that are compared on their own.
 
-def _nearest_pairs(members: DataFrame, percent: int) -> DataFrame:
+    Members outside the group's largest component are ``open``.  Each of them
+    meets every other member in one block, where it ``asks`` and the other
+    ``answers``.  A group of up to ``GROUP`` members is a single block.
+    """
+    counts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    groups = (counts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+              .where("largest.n < n").select(
+                  "key", F.col("largest.root").alias("largest"), F.ceil(F.col("n") / GROUP).alias("columns"),
+                  F.ceil((F.col("n") - F.col("largest.n")) / GROUP).alias("rows")))
+    row, column = F.pmod(F.xxhash64("node", F.lit(1)), "rows"), F.pmod(F.xxhash64("node", F.lit(2)), "columns")
+    placed = members.join(groups, "key").select(
+        "key", "node", "root", "rows", "columns", (F.col("root") != F.col("largest")).alias("open"),
+        row.alias("row"), column.alias("column"))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.col("row") * F.col("columns") + c)
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("columns") + F.col("column"))
+    dealt = placed.withColumn("block", F.explode(F.when(F.col("open"), F.array_union(across, down)).otherwise(down)))
+    asks = F.col("open") & (F.floor(F.col("block") / F.col("columns")) == F.col("row"))
+    answers = F.col("block") % F.col("columns") == F.col("column")
+    return (dealt.select(F.xxhash64("key", "block").alias("key"), "node", "root", asks.alias("asks"), answers.alias("answers"), "open")
+            .join(sketches, "node").select("key", "node", "root", "asks", "answers", "open", "size", "sketch")
+            .repartition("key").sortWithinPartitions("key", "node"))
+
+
+def _nearest_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     """For each node outside its group's largest component, the closest member of another component.
 
     A member of the largest component is preferred, so that one round connects
     nearly all of a large group with a number of pairs that grows with its size.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, roots, sizes, sketches in _groups(batches):
-            names, counts = np.unique(roots, return_counts=True)
-            largest = names[counts.argmax()]
+        for nodes, roots, asks, answers, is_open, sizes, sketches in _groups(batches):
             found = []
-            for i in np.flatnonzero(roots != largest):
-                others, apart = _close(i, np.flatnonzero(roots != roots[i]), sizes, sketches, percent)
+            for i in np.flatnonzero(asks):
+                others, apart = _close(i, np.flatnonzero(answers & (roots != roots[i])), sizes, sketches, percent)
                 if len(others):
-                    rank = apart / (sizes[others] + sizes[i]) + (roots[others] != largest)
+                    rank = apart / (sizes[others] + sizes[i]) + is_open[others]
                     found.append((nodes[i], rank.min(), nodes[others[rank.argmin()]]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["node", "rank", "other"])
 
-    nearest = (_by_key(members).mapInArrow(pairs, "node long, rank double, other long")
+    nearest = (blocks.mapInArrow(pairs, "node long, rank double, other long")
                .groupBy("node").agg(F.min(F.struct("rank", "other"))["other"].alias("other")))
     return nearest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a group (key) that are not connected yet and whose sketches are close enough."""
+def _open_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a group that are not connected yet and whose sketches are close enough."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, roots, sizes, sketches in _groups(batches):
-            for i in range(len(nodes) - 1):
-                close, _ = _close(i, i + 1 + np.flatnonzero(roots[i + 1:] != roots[i]), sizes, sketches, percent)
+        for nodes, roots, asks, answers, is_open, sizes, sketches in _groups(batches):
+            for i in np.flatnonzero(asks):
+                # Of two open members, the smaller one asks.
+                others = np.flatnonzero(answers & (roots != roots[i]) & (~is_open | (nodes > nodes[i])))
+                close, _ = _close(i, others, sizes, sketches, percent)
                 if len(close):
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.minimum(nodes[i], nodes[close])), pa.array(np.maximum(nodes[i], nodes[close]))], ["a", "b"])
 
-    return _by_key(members).mapInArrow(pairs, "a long, b long").distinct()
+    return blocks.mapInArrow(pairs, "a long, b long").distinct()
 
 
 def _linked(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -233,10 +306,10 @@ def _linked(roots: DataFrame, links: DataFrame) -> DataFrame:
                    .select("node", F.coalesce("top", "root").alias("root")), "set-roots")
 
 
-def _still_open(rows: DataFrame) -> DataFrame:
-    """``key, n`` of the groups whose members are in more than one component."""
-    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return groups.where("low < high").select("key", "n")
+def _still_open(members: DataFrame) -> DataFrame:
+    """The members (key, node, root) of groups that are in more than one component."""
+    groups = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return members.join(groups.where("low < high").select("key"), "key").select("key", "node", "root")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -258,41 +331,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = linkable.groupBy("node").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row")
     nodes = written(sets.join(first, "row", "left_semi"), "shingle-nodes")
 
-    sections = nodes.select("node", F.posexplode("keys").alias("place", "key"))
+    sections = nodes.select("node", F.explode("keys").alias("key"))
     shared = sections.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     members = written(sections.join(shared.select("key", "lead"), "key"), "shared-sections")
 
     # First each node with the one that leads most of its sections: this connects most of what is similar.
     leads = (members.where("node <> lead").repartition("node").groupBy("node", "lead").count()
              .groupBy("node").agg(F.max(F.struct("count", "lead"))["lead"].alias("lead")))
-    tree = connected_components(_verified(leads.toDF("b", "a").select("a", "b"), nodes, docs, percent, width))
+    led = _verified(leads.toDF("b", "a").select("a", "b"), nodes, docs, percent, width)
+    tree = connected_components(led.union(_core_links(nodes, percent)))
 
-    # Then the members of sections that this left apart, in groups small enough to compare.
+    # Then the members of sections that this left apart, each with the closest one of another component.
     roots = written(nodes.select("node").join(tree, "node", "left").select("node", F.coalesce("root", "node").alias("root")),
                     "set-roots")
-    open_rows = members.select("key", "node", "place").join(roots, "node")
-    apart, depth = None, 0
-    while True:
-        groups = written(_still_open(open_rows), "open-groups")
-        large = groups.where(F.col("n") > GROUP)
-        last = depth == 2 * SECTIONS or large.isEmpty()
-        ready = open_rows.join(groups if last else groups.where(F.col("n") <= GROUP), "key").select("key", "node")
-        apart = ready if apart is None else apart.union(ready)
-        if last:
-            break
-        depth += 1
-        following = F.element_at("keys", ((F.col("place") + depth) % F.size("keys") + 1).cast("int"))
-        open_rows = written(open_rows.join(large.select("key"), "key").join(nodes.select("node", "keys"), "node")
-                            .withColumn("key", F.xxhash64("key", following)).drop("keys"), "narrower-groups")
-    apart = written(apart, "open-sections")
+    apart = written(_still_open(members.join(roots, "node")), "open-sections")
     sketches = nodes.select("node", "size", "sketch")
-    nearest = _nearest_pairs(apart.join(roots, "node").join(sketches, "node"), percent)
+    nearest = _nearest_pairs(_blocks(apart, sketches), percent)
     roots = _linked(roots, _verified(nearest, nodes, docs, percent, width))
 
     # Last, every pair that is still in different components and close enough.
-    rest = apart.join(roots, "node")
-    rest = rest.join(_still_open(rest).select("key"), "key").join(sketches, "node")
-    roots = _linked(roots, _verified(_open_pairs(rest, percent), nodes, docs, percent, width))
+    rest = written(_still_open(apart.drop("root").join(roots, "node")), "open-sections")
+    roots = _linked(roots, _verified(_open_pairs(_blocks(rest, sketches), percent), nodes, docs, percent, width))
 
     rooted = nodes.select("node", "id").join(roots, "node")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))

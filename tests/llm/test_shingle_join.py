@@ -73,6 +73,21 @@ def test_edits_around_the_threshold(spark, monkeypatch, group):
     assert result(shingle_join.near_duplicates(df)) == components_by_hand(rows)
 
 
+def test_links_in_groups_of_any_size(spark, monkeypatch):
+    """Made-up short texts with a word appended, and variants of one text that are only similar to some others."""
+    monkeypatch.setattr(shingle_join, "GROUP", 8)
+    rng, texts = random.Random(5), []
+    for _ in range(400):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(rng.choice((7, 8, 9, 12, 15, 18)))]
+        texts += [words, words + ["more"]]
+    variant = [f"v{i}" for i in range(60)]
+    for _ in range(150):
+        texts.append(edited(rng, variant, rng.choice((.01, .02, .04))))
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert result(shingle_join.near_duplicates(df)) == components_by_hand(rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = [(r.doc_id, r.text) for r in odd_docs.collect()]
     assert result(shingle_join.near_duplicates(odd_docs)) == components_by_hand(rows)
