@@ -21,7 +21,7 @@ from ledgerlens.llm.common import read_table
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -42,19 +42,24 @@ CLOSES = {
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "li", "td", "dd", "blockquote"}
-#: Words in class, id and role that name page furniture.
+#: Names in class, id and role that mean page furniture: furniture words, and words that only say which or where.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
+    r"(?:(?:site|page|post|entry|article|main|global|primary|secondary|top|bottom|left|right|sticky|mobile)[_-]+)*"
+    r"(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
     r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side|rail|widget|footer|masthead|toolbar|"
     r"share|sharing|social|follow|subscribe|newsletter|signup|login|search|related|recommend\w*|trending|popular|"
-    r"comments?|commentlist|disqus|replies|respond|skip|hidden|contentinfo|complementary)(?=$|[\s_-]|\d)", re.I)
+    r"comments?|commentlist|disqus|replies|respond|skip|hidden|contentinfo|complementary)(?:[_-]*\d+)?(?:[_-]+|$))+"
+    r"(?:(?:area|bar|block|box|buttons?|container|content|form|inner|items?|left|links?|list|posts?|right|section|slot|"
+    r"stories|text|thread|top|bottom|unit|wrap|wrapper|\d+)(?:[_-]+|$))*", re.I)
 
 
 @dataclass
 class Element:
     tag: str
     parent: "Element | None"
+    furniture: bool = False
     dropped: bool = False
+    prose: int = 0
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -79,15 +84,15 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
                 return True
-        elif FURNITURE.search(value):
+        elif name in ("class", "id", "role") and any(map(FURNITURE.fullmatch, value.split())):
             return True
     return False
 
 
-def _blocks(page: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The page's tree and its blocks of text, each with the element that holds it."""
+def _blocks(page: str) -> tuple[Element, list[tuple[Element, str, int]]]:
+    """The page's tree and its blocks of text, each with the element that holds it and its characters in links."""
     root = node = Element("#page", None)
-    blocks: list[tuple[Element, str]] = []
+    blocks: list[tuple[Element, str, int]] = []
     parts: list[str] = []
     links = linked = position = 0
 
@@ -95,22 +100,13 @@ def _blocks(page: str) -> tuple[Element, list[tuple[Element, str]]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not node.dropped:
-            blocks.append((node, text))
-            linked = min(linked, len(text))
-            points = 0.0 if node.tag in HEADINGS else (
-                (1 + min(len(text) / 80, 5) + text.count(",")) * (1 - linked / len(text)))
-            for element in (node, *node.above()):
-                element.chars += len(text)
-                element.linked += linked
-                element.points += points
-                # A paragraph passes all on to the element that holds it; from there on it halves.
-                points /= 1 if element.tag in PARAGRAPHS else 2
+        if text:
+            blocks.append((node, text, min(linked, len(text))))
         linked = 0
 
     def add(text: str):
         nonlocal linked
-        if text and not node.dropped:
+        if text:
             parts.append(text)
             linked += len(text) if links else 0
 
@@ -150,7 +146,7 @@ def _blocks(page: str) -> tuple[Element, list[tuple[Element, str]]]:
         if tag in VOID:
             continue
         inside = any(e.tag in ("article", "main") for e in (node, *node.above()))
-        child = Element(tag, node, node.dropped or _is_furniture(tag, attributes or "", inside))
+        child = Element(tag, node, _is_furniture(tag, attributes or "", inside))
         node.children.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, position)
@@ -162,13 +158,48 @@ def _blocks(page: str) -> tuple[Element, list[tuple[Element, str]]]:
     return root, blocks
 
 
+def _elements(root: Element):
+    """All elements below ``root``, each after the one that holds it."""
+    queue = [root]
+    for element in queue:
+        queue += element.children
+    return queue[1:]
+
+
+def _drop_furniture(root: Element, blocks: list[tuple[Element, str, int]]) -> None:
+    """Mark page furniture as dropped, but nothing that holds the article or, without one, most of the page's prose."""
+    for node, text, linked in blocks:
+        if node.tag not in HEADINGS and node.tag not in RAW:
+            for element in (node, *node.above()):
+                element.prose += len(text) - linked
+    elements = _elements(root)
+    within = {id(root): False}
+    for element in elements:
+        within[id(element)] = element.furniture or within[id(element.parent)]
+    articles = [e for e in elements if e.tag in ("article", "main") and e.prose]
+    # Comments and teasers can be articles too, so one outside of furniture comes first.
+    article = max([e for e in articles if not within[id(e)]] or articles, key=lambda e: e.prose, default=None)
+    spared = ({id(e) for e in article.above()} if article else {id(e) for e in elements if 2 * e.prose > root.prose})
+    for element in elements:
+        element.dropped = element.parent.dropped or element.furniture and (id(element) not in spared or element.tag in RAW)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks in page order joined by a space; empty if there is none."""
     root, blocks = _blocks(page or "")
-    best, queue = root, list(root.children)
-    while queue:
-        element = queue.pop()
-        queue += element.children
+    _drop_furniture(root, blocks)
+    blocks = [b for b in blocks if not b[0].dropped]
+    for node, text, linked in blocks:
+        points = 0.0 if node.tag in HEADINGS else (
+            (1 + min(len(text) / 80, 5) + text.count(",")) * (1 - linked / len(text)))
+        for element in (node, *node.above()):
+            element.chars += len(text)
+            element.linked += linked
+            element.points += points
+            # A paragraph passes all on to the element that holds it; from there on it halves.
+            points /= 1 if element.tag in PARAGRAPHS else 2
+    best = root
+    for element in _elements(root):
         if element.chars and element.tag not in PARAGRAPHS:
             element.points *= (2 if element.tag in ("article", "main") else 1) * (1 - element.linked / element.chars)
             if best is root or element.points > best.points:
@@ -178,7 +209,7 @@ def main_text(page: str | None) -> str:
         kept |= {id(e) for e in best.parent.children if e.chars and e.linked < 0.3 * e.chars
                  and (e.points >= 0.2 * best.points or e.tag == "h1")}
     out = []
-    for element, text in blocks:
+    for element, text, _ in blocks:
         around = (element, *element.above())
         menu = next((e for e in around if e.tag in ("ul", "ol", "table", "div") and e is not best), None)
         if any(id(e) in kept for e in around) and not (menu and menu.linked > 0.7 * menu.chars and len(menu.children) > 2):

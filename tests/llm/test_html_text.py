@@ -27,6 +27,15 @@ def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("around", [
+    "class='has-sidebar'", "class='page no-sidebar'", "class=overflow-hidden", "class='side-by-side'", "title='Hidden valleys'",
+    "data-hidden='false'", "data-x='a class=menu'", "class='sidebar'",
+])
+def test_layout_names_around_an_article(around):
+    assert main_text(f"<body><div {around}><article>{STORY}</article></div></body>") == TOLD
+    assert main_text(f"<body><div {around}><div>{STORY}</div></div><p class='site-footer'>Imprint</p></body>") == TOLD
+
+
 def test_long_page():
     assert main_text("<div>" * 300 + "<p>" + "word, " * 200_000 + "</p>").count("word,") == 200_000
 
