@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, less the part of
 it that is links, and passes them to the elements around it, half as many at
-each step.  The element with the most points is the article; neighbours with a
-fair share of its points belong to it.
+each step.  The element with the most points lies in the article.  All that the
+article's own element holds belongs to it, however short, except for page
+furniture and lists of links.
 """
 
 from __future__ import annotations
@@ -184,6 +185,20 @@ def _drop_furniture(root: Element, blocks: list[tuple[Element, str, int]]) -> No
         element.dropped = element.parent.dropped or element.furniture and (id(element) not in spared or element.tag in RAW)
 
 
+def _container(best: Element) -> Element:
+    """The element around ``best`` that holds the whole article."""
+    around = (best, *best.above())
+    for tag in ("article", "main"):
+        if found := next((e for e in around if e.tag == tag), None):
+            return found
+    # Without such an element, the article reaches as far as headings and paragraphs stand beside it.
+    whole = best
+    for inner, outer in zip(around, around[1:]):
+        if any(e.tag in HEADINGS | {"p"} and e is not inner and not e.dropped and 2 * e.linked < e.chars for e in outer.children):
+            whole = outer
+    return whole
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks in page order joined by a space; empty if there is none."""
     root, blocks = _blocks(page or "")
@@ -204,17 +219,18 @@ def main_text(page: str | None) -> str:
             element.points *= (2 if element.tag in ("article", "main") else 1) * (1 - element.linked / element.chars)
             if best is root or element.points > best.points:
                 best = element
-    kept = {id(best)}
-    if best.parent:
-        kept |= {id(e) for e in best.parent.children if e.chars and e.linked < 0.3 * e.chars
-                 and (e.points >= 0.2 * best.points or e.tag == "h1")}
-    out = []
+    whole = _container(best)
+    out, title = [], None
     for element, text, _ in blocks:
         around = (element, *element.above())
-        menu = next((e for e in around if e.tag in ("ul", "ol", "table", "div") and e is not best), None)
-        if any(id(e) in kept for e in around) and not (menu and menu.linked > 0.7 * menu.chars and len(menu.children) > 2):
+        inside = any(e is whole for e in around)
+        if element.tag == "h1":
+            # A title above the article belongs to it, unless it has one of its own.
+            title = "" if inside else text if not out else title
+        menu = next((e for e in around if e.tag in ("ul", "ol", "table", "div") and e is not whole), None)
+        if inside and not (menu and menu.linked > 0.7 * menu.chars and len(menu.children) > 2):
             out.append(text)
-    return " ".join(out)
+    return " ".join([title, *out] if title else out)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -36,6 +36,15 @@ def test_layout_names_around_an_article(around):
     assert main_text(f"<body><div {around}><div>{STORY}</div></div><p class='site-footer'>Imprint</p></body>") == TOLD
 
 
+def test_short_parts_of_an_article():
+    long = STORY * 5
+    told = " ".join([TOLD] * 5)
+    assert main_text(f"<div><h2>Flood</h2><p>Lead</p><div>{long}</div><p>Closing</p></div>") == f"Flood Lead {told} Closing"
+    assert main_text(f"<article><header><h1>Flood</h1></header><div><section>{long}</section><section>Short</section></div></article>"
+                     ) == f"Flood {told} Short"
+    assert main_text(f"<main><header><h1>Flood</h1></header><article>{long}</article></main>") == f"Flood {told}"
+
+
 def test_long_page():
     assert main_text("<div>" * 300 + "<p>" + "word, " * 200_000 + "</p>").count("word,") == 200_000
 
