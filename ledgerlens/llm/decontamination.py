@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import read_table, written
 from ledgerlens.llm.shingles import slices, text_words, window_hashes
 
-#: Word positions that each seed looks at.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8), (0, 1, 2, 6, 7, 8))
+#: Word positions that each seed looks at.  However replaced words repeat every three to six words, as long as they are
+#: at most a third, one of the seeds passes between them.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8), (0, 1, 2, 6, 7, 8), (0, 1, 2, 4, 5, 6),
+         (0, 1, 2, 3, 6, 7), (0, 1, 2, 4, 6, 7))
 SPAN = 9
 FILTER_BITS = 25
 #: Words around a hit that are compared, on either side.
 MARGIN = 40
+#: What an equal word gives and a replaced one costs: a stretch with a third replaced still gains.
+EQUAL, REPLACED = 1000, 1999
 
 
 def _seeds(words: np.ndarray, bounds: np.ndarray, short: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,15 +129,14 @@ def _regions(docs: DataFrame, seed_filter: bytes, short: tuple[int, ...]) -> Dat
 
 
 def overlap(text: Column, item: Column) -> Column:
-    """Equal words in the best stretch of two aligned texts; a replaced word costs as much as two equal ones give."""
+    """Equal words in the best stretch of two aligned texts; at most a third of it is replaced."""
     same = F.zip_with(text, item, lambda a, b: a == b)
-    state = F.struct(F.lit(0).alias("score"), F.lit(0).alias("equal"), F.lit(0).alias("top"), F.lit(0).alias("best"))
+    state = F.struct(F.lit(0).alias("score"), F.lit(0).alias("equal"), F.lit(0).alias("best"))
 
     def step(s, equal):
-        score = F.greatest(s["score"] + F.when(equal, 1).otherwise(-2), F.lit(0))
+        score = F.greatest(s["score"] + F.when(equal, EQUAL).otherwise(-REPLACED), F.lit(0))
         count = F.when(score > 0, s["equal"] + F.when(equal, 1).otherwise(0)).otherwise(0)
-        return F.struct(score.alias("score"), count.alias("equal"), F.greatest(s["top"], score).alias("top"),
-                        F.when(score > s["top"], count).otherwise(s["best"]).alias("best"))
+        return F.struct(score.alias("score"), count.alias("equal"), F.greatest(s["best"], count).alias("best"))
 
     return F.aggregate(same, state, step, lambda s: s["best"])
 

@@ -50,6 +50,20 @@ def test_replaced_words_and_clean_texts(spark):
     assert {(r.item, r.matched) for r in rows if r.id == 204} == {(20, 34), (21, 35)}
 
 
+def test_words_replaced_at_equal_steps(spark):
+    """Made-up passages in which every third or fourth word, or two of every six, were replaced."""
+    rng, docs = random.Random(6), []
+    patterns = [(3, {2}), (4, {3}), (5, {4}), (6, {5}), (6, {4, 5}), (6, {3, 5})]
+    items = [made_up(rng, 36) for _ in patterns]
+    for i, (step, replaced) in enumerate(patterns):
+        passage = ["replaced" if at % step in replaced else w for at, w in enumerate(items[i])]
+        docs.append((i, " ".join(made_up(rng, 100) + passage + made_up(rng, 100))))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.id, r.item): r.matched for r in decontamination.contaminated(df, tests).collect()}
+    assert got == {(0, 0): 24, (1, 1): 27, (2, 2): 29, (3, 3): 30, (4, 4): 24, (5, 5): 24}
+
+
 def test_no_rows(spark, odd_docs, no_docs):
     tests = spark.createDataFrame([(1, "same text")], "item_id long, text string")
     assert decontamination.contaminated(no_docs, tests).count() == 0
