@@ -9,7 +9,7 @@ verified on their whole shingle sets.
 
 Sections agree more often than the worst case says: each one with a chance of
 at least 1/e.  Sets of up to about 140 shingles are joined on all sections;
-larger ones on the first ``SECTIONS``, which misses a pair exactly at the
+larger ones on the first ``SECTIONS`` unless told otherwise, which misses a pair exactly at the
 threshold with a chance below 2e-8, and more similar pairs far less often.
 A section without shingles says nothing about a set, so sets that have one are
 joined on their smallest shingles instead: similar sets have one of them in
@@ -28,6 +28,7 @@ groups are compared in blocks, which are spread over tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -47,7 +48,13 @@ FEW_SECTIONS = 24
 SHORT = 11
 #: Members of a section's group that one task compares with as many others; larger groups are cut into blocks.
 GROUP = 4096
-_PLACES = constants(SECTIONS + 1, 7000)
+#: Few shingles fall on the same bit of a sketch this long, so sketches of dissimilar sets differ clearly.
+SKETCH_BITS = 4
+
+
+@lru_cache(maxsize=None)
+def _places(sections: int) -> np.ndarray:
+    return constants(sections + 1, 7000)
 
 
 class Bands:
@@ -72,12 +79,13 @@ class Bands:
         return sizes * (100 - self.percent) // (100 + self.percent)
 
 
-def section_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """The set's sections as join keys, in its own size band and in the next one."""
+def section_keys(shingles: np.ndarray, bands: Bands, sections: int | None = SECTIONS) -> np.ndarray:
+    """The set's first ``sections`` sections, or all, as join keys in its own size band and in the next one."""
     own, out = bands.of(len(shingles)), []
     for band in (own, own + 1):
         count = bands.sections(band)
-        used = min(count, SECTIONS)
+        used = min(count, sections or count)
+        places = _places(1 << used.bit_length())
         # The sorted hashes are cut at equal steps of the hash range.
         edges = np.array([i * (1 << 64) // count for i in range(used)] + [min(used * (1 << 64) // count, (1 << 64) - 1)],
                          dtype=np.uint64)
@@ -88,18 +96,18 @@ def section_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         parity = np.zeros(used, dtype=np.uint64)
         if filled.any():
             parity[filled] = np.bitwise_xor.reduceat(shingles[:cuts[-1]], cuts[:-1][filled])
-        out.append(mix(parity + _PLACES[:used] * np.uint64(2 * band + 1))[filled])
+        out.append(mix(parity + places[1:used + 1] * np.uint64(2 * band + 1))[filled])
         if count <= FEW_SECTIONS and not filled.all():
             # Similar sets lack so few of each other's shingles that one of these is in both.
             smallest = shingles[:len(shingles) * (100 - bands.percent) // 100 + 1]
-            out.append(mix(smallest + _PLACES[SECTIONS:] * np.uint64(2 * band + 1)))
+            out.append(mix(smallest + places[:1] * np.uint64(2 * band + 1)))
     return np.concatenate(out)
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """At least one bit per shingle, flipped by every shingle that falls on it."""
+    """At least ``SKETCH_BITS`` per shingle, each flipped by every shingle that falls on it."""
     bits = 64
-    while bits < len(shingles):
+    while bits < SKETCH_BITS * len(shingles):
         bits *= 2
     flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
@@ -131,12 +139,12 @@ def core_marks(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
     return out
 
 
-def _sets(docs: DataFrame, bands: Bands, width: int) -> DataFrame:
+def _sets(docs: DataFrame, bands: Bands, width: int, sections: int | None) -> DataFrame:
     """Per row of ``docs`` (id, text): ``id, size, node, keys, cores, sketch``; ``node`` stands for the shingle set."""
     def keys(shingles: np.ndarray) -> np.ndarray:
         # Cores link all sets that are similar to a very short one.
         alone = len(shingles) * 100 // bands.percent <= SHORT
-        return shingles[:0] if alone else section_keys(shingles, bands)
+        return shingles[:0] if alone else section_keys(shingles, bands, sections)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -313,18 +321,20 @@ def _still_open(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 75, width: int = 5) -> DataFrame:
+                    percent: int = 75, width: int = 5, sections: int | None = SECTIONS) -> DataFrame:
     """Per row of ``docs``: ``id, size, component``.
 
     ``size`` is the number of distinct shingles of ``width`` words (a shorter
     text is one shingle, one without words has none).  Rows are linked when
     ``percent`` of all shingles of both are common; ``component`` is the
     smallest id that can be reached.  A row without words is its own component
-    and so is one with a null id, whose component is null.
+    and so is one with a null id, whose component is null.  With ``sections``
+    None, sets of any size are joined on all their sections and no pair can be
+    missed, for more keys per document.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     bands = Bands(percent)
-    sets = written(_sets(docs, bands, width).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    sets = written(_sets(docs, bands, width, sections).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
     # Equal sets are one node, which the row with the smallest id stands for.
     linkable = sets.where("node is not null and id is not null")

@@ -118,3 +118,9 @@ def test_connected_components(spark):
     assert all(got[i] == 100 for i in range(101, 161)) and got[300] == 299
     assert got[5] == -3 and {got[b] for _, b in star} == {-3}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_all_sections_of_long_texts(spark):
+    rows = [(i, t) for i, t in near_copies(11, notice=False) if len(t.split()) > 100]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(shingle_join.near_duplicates(docs, sections=None)) == components_by_hand(rows)
