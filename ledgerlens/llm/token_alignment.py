@@ -14,7 +14,6 @@ so frequent pairs neither swell the shuffle nor make a hot key.
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -25,13 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_tokens import ByteTokens
 from ledgerlens.llm.common import read_table, written
 from ledgerlens.llm.sentence_pieces import SPACE_MARK, model_bytes
 from ledgerlens.llm.shingles import slices
 from ledgerlens.llm.token_files import tokenizer_text
 
-#: How a byte-level tokenizer without further settings splits texts before it merges bytes.
-SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of the documents that form a block.
 BLOCK = 1 << 21
 
@@ -60,32 +58,6 @@ def row_products(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows[first], columns[first], np.diff(np.append(first, len(rows)))
 
 
-class ByteTokens:
-    """The byte-level BPE tokenizer of a JSON file; special tokens in a text are plain text to it."""
-
-    def __init__(self, tokenizer_json: str):
-        import tiktoken
-
-        plan = json.loads(tokenizer_json)
-        splitter = plan.get("pre_tokenizer") or {}
-        if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or plan.get("normalizer"):
-            raise ValueError("only plain byte-level tokenizers can be aligned")
-        # Bytes that are not printable Latin-1 characters are written as the characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {t["content"] for t in plan["added_tokens"]}
-        vocabulary = plan["model"]["vocab"]
-        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
-        merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in plan["model"]["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("token ids must follow the order of merges")
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in ranks.items():
-            self.bytes_of[i] = token
-        self.encode = tiktoken.Encoding("plain", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
 class PieceTokens:
     """A SentencePiece model, which puts a space in front of a text by itself."""
 
@@ -127,7 +99,7 @@ class Aligner:
     """Aligns the tokens of two tokenizers, ``a`` and ``b``."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.a, self.b = ByteTokens(tokenizer_json), PieceTokens(model)
+        self.a, self.b = ByteTokens(tokenizer_json, special=False), PieceTokens(model)
         self.sizes = [np.array([len(b) for b in side.bytes_of]) for side in (self.a, self.b)]
         # How ids are written: within a group, and as the last ones of their side.
         self.names = [f"{i}{end}" for side, ends in ((self.a, ",|"), (self.b, ",;")) for end in ends for i in range(len(side.bytes_of))]

@@ -9,15 +9,10 @@ the files, so a lost executor leaves neither gaps nor repeats.
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import string
-import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_tokens import ByteTokens
 from ledgerlens.llm.common import read_table
 from ledgerlens.session import scratch_path
 
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 16
-#: Encoded words that a worker remembers.
-REMEMBERED_WORDS = 1_500_000
-#: White space other than single spaces and line ends.
-UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -58,68 +50,27 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, remembering the ids of words.
-
-    A byte-level tokenizer without a normaliser starts anew at every single
-    space or line end between two other characters.  Texts without other white
-    space are encoded word by word, each distinct word once; all others whole.
-    """
+    """Encodes texts as the tokenizers library does with a tokenizer file."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        plan = json.loads(tokenizer_json)
-        splitter = plan.get("pre_tokenizer") or {}
-        self.by_word = (splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
-                        and splitter.get("use_regex", True) and not plan.get("normalizer")
-                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                    for t in plan["added_tokens"]))
-        self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.opening: dict[str, bytes] = {}  # words at the start of a line
-        self.following: dict[str, bytes] = {}  # words after a space
-        self.marks: dict[str, bytes] = {}  # punctuation after letters
-        self.line_end = self._ids(["\n"])[0]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e)}I", *e.ids) if len(e) < 16 else np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        library = Tokenizer.from_str(tokenizer_json)
+        self.width = max(1, (library.get_vocab_size() - 1).bit_length())
+        try:
+            self.encode = ByteTokens(tokenizer_json).encode
+        except ValueError:
+            self.encode = lambda text: library.encode(text, add_special_tokens=False).ids
 
     def __call__(self, text: str) -> bytes:
         """The ids of the text as little-endian 32-bit numbers."""
-        if not self.by_word or not text or text[0].isspace() or text[-1].isspace() or UNEVEN_SPACE.search(text):
-            return self._ids([text])[0]
-        lines = [line.split(" ") for line in text.split("\n")]
-        first = [words[0] for words in lines]
-        rest = [words[1:] for words in lines]
-        self._learn(self.opening, first, "")
-        self._learn(self.following, chain.from_iterable(rest), " ")
-        known = self.following.__getitem__
-        return self.line_end.join([self.opening[w] + b"".join(map(known, words)) for w, words in zip(first, rest)])
-
-    def _learn(self, known: dict[str, bytes], words: Iterable[str], before: str) -> None:
-        words = set(words)
-        new = words.difference(known)
-        if not new:
-            return
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            new = words
-        # Letters and the marks after them are split anyway, so most new words are known letters with other marks.
-        parts = {w: w.rstrip(string.punctuation) for w in new}
-        marked = [(w, p) for w, p in parts.items() if p != w and p.isalpha()]
-        plain = {w for w in new if parts[w] == w or not parts[w].isalpha()}
-        plain.update(p for _, p in marked if p not in known)
-        known.update(zip(plain, self._ids([before + w for w in plain])))
-        marks = list({w[len(p):] for w, p in marked}.difference(self.marks))
-        self.marks.update(zip(marks, self._ids(marks)))
-        known.update((w, known[p] + self.marks[w[len(p):]]) for w, p in marked)
+        return np.array(self.encode(text), dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Encoder:
-    """One encoder per Python worker, so that words stay known from task to task."""
+    """One encoder per Python worker."""
     return Encoder(tokenizer_json)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import token_files
+from ledgerlens.llm import byte_tokens, token_files
 
 TEXTS = [
     "", " ", "one", " one", "one ", "two  spaces", "three   spaces here", "line\nend", "line\n\nend", "tab\tend",
@@ -28,13 +28,23 @@ def digests(rows, library):
     return out
 
 
-def test_word_by_word_is_the_same_as_whole_texts(library):
-    encode = token_files.Encoder(token_files.tokenizer_text())
-    assert encode.by_word
-    for text in TEXTS * 2:
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_library(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encode, library = token_files.Encoder(token_files.tokenizer_text(path)), Tokenizer.from_file(path)
+    for text in TEXTS:
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special", [True, False])
+def test_fast_encoding_of_special_tokens_and_long_spaces(library, special):
+    fast = byte_tokens.ByteTokens(token_files.tokenizer_text(), special)
+    library.encode_special_tokens = not special
+    for text in [*TEXTS, "a" + " " * 150_000 + "b<|endoftext|>"]:
+        assert fast.encode(text) == library.encode(text, add_special_tokens=False).ids
+    library.encode_special_tokens = False
+
+
 @pytest.mark.parametrize("width", [1, 7, 15, 16, 17, 24, 32])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 999).astype(np.uint32)
