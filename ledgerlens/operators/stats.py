@@ -63,31 +63,40 @@ def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str)
     return picked.select(*keys, "n", (F.col("__a") * 0.5 + F.col("__b") * 0.5).alias("median"))
 
 
-def _exact_stats(kept: DataFrame) -> DataFrame:
-    """Vendor and global count, median and unfloored MAD from one scan.
+def stats_from_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Vendor and global count, median and unfloored MAD from (vendor, x, c).
 
-    Rows are first reduced to (vendor, value, count) with a map-side
-    combined aggregate, so a vendor holding a large share of rows only
-    contributes its distinct amounts to every later step.
+    ``c`` counts the rows with the value ``x``, so a vendor holding a large share
+    of all rows only contributes its distinct amounts.  With ``by`` columns every
+    combination of their values has statistics of its own.
     """
-    vc = kept.groupBy("vendor", "x").agg(F.count(F.lit(1)).alias("c"))
-    vmed = weighted_median(vc, ["vendor"], "x", "c")
-    vdev = vc.join(vmed.select("vendor", F.col("median").alias("m")), "vendor").groupBy(
-        "vendor", F.abs(F.col("x") - F.col("m")).alias("d")).agg(F.sum("c").alias("c"))
-    vmad = weighted_median(vdev, ["vendor"], "d", "c").select("vendor", F.col("median").alias("mad"))
-    vendors = vmed.join(vmad, "vendor").select(
-        "vendor", F.lit(False).alias("is_global"), F.col("n").alias("count"), "median", "mad")
-    gc = vc.groupBy("x").agg(F.sum("c").alias("c"))
-    gmed = weighted_median(gc, [], "x", "c")
-    gdev = gc.crossJoin(F.broadcast(gmed.select(F.col("median").alias("m")))).groupBy(
-        F.abs(F.col("x") - F.col("m")).alias("d")).agg(F.sum("c").alias("c"))
-    gmad = weighted_median(gdev, [], "d", "c").select(F.col("median").alias("mad"))
-    overall = gmed.where(F.col("n") > 0).crossJoin(F.broadcast(gmad)).select(
-        F.lit(None).cast("string").alias("vendor"), F.lit(True).alias("is_global"),
-        F.col("n").alias("count"), "median", "mad")
+    by = list(by)
+
+    def medians(values: DataFrame, keys: list[str]) -> DataFrame:
+        med = weighted_median(values, keys, "x", "c").where("n > 0")
+        middle = med.select(*keys, F.col("median").alias("m"))
+        joined = values.join(middle, keys) if keys else values.crossJoin(F.broadcast(middle))
+        apart = joined.groupBy(*keys, F.abs(F.col("x") - F.col("m")).alias("d")).agg(F.sum("c").alias("c"))
+        mad = weighted_median(apart, keys, "d", "c").select(*keys, F.col("median").alias("mad"))
+        return med.join(mad, keys) if keys else med.crossJoin(F.broadcast(mad))
+
+    vendors = medians(counts, [*by, "vendor"]).select(
+        *by, "vendor", F.lit(False).alias("is_global"), F.col("n").alias("count"), "median", "mad")
+    overall = medians(counts.groupBy(*by, "x").agg(F.sum("c").alias("c")), by).select(
+        *by, F.lit(None).cast("string").alias("vendor"), F.lit(True).alias("is_global"), F.col("n").alias("count"), "median", "mad")
     return vendors.unionByName(overall).withColumn("count", F.col("count").cast("bigint"))
 
 
+def value_counts(kept: DataFrame) -> DataFrame:
+    """(vendor, x, c): how often each vendor has each value, combined map-side."""
+    return kept.groupBy("vendor", "x").agg(F.count(F.lit(1)).alias("c"))
+
+
+def floored(raw: DataFrame) -> DataFrame:
+    """Every MAD raised to max(MAD, 0.05 |median|, 0.01)."""
+    return raw.withColumn("mad", F.greatest(F.col("mad"), F.lit(0.05) * F.abs(F.col("median")), F.lit(0.01)))
+
+
 def raw_vendor_stats(rows: DataFrame, vendor: str = "vendor", value: str = "total_num",
                      approx_accuracy: int | None = None) -> DataFrame:
     """Count, median and unfloored MAD per vendor and overall.
@@ -99,7 +108,7 @@ def raw_vendor_stats(rows: DataFrame, vendor: str = "vendor", value: str = "tota
     """
     kept = _kept(rows, vendor, value)
     if not approx_accuracy:
-        return _exact_stats(kept)
+        return stats_from_counts(value_counts(kept))
 
     def med(c: Column) -> Column:
         if approx_accuracy:
@@ -129,10 +138,7 @@ def raw_vendor_stats(rows: DataFrame, vendor: str = "vendor", value: str = "tota
 def vendor_total_stats(rows: DataFrame, vendor: str = "vendor", value: str = "total_num",
                        approx_accuracy: int | None = None) -> DataFrame:
     """Statistics with every MAD raised to max(MAD, 0.05 |median|, 0.01)."""
-    raw = raw_vendor_stats(rows, vendor, value, approx_accuracy)
-    return raw.withColumn(
-        "mad", F.greatest(F.col("mad"), F.lit(0.05) * F.abs(F.col("median")), F.lit(0.01))
-    ).select(*STATS_COLUMNS)
+    return floored(raw_vendor_stats(rows, vendor, value, approx_accuracy)).select(*STATS_COLUMNS)
 
 
 def vendor_stats_unit_floor(rows: DataFrame, vendor: str = "vendor", value: str = "total_num") -> DataFrame:

@@ -26,7 +26,7 @@ from ..functions.text import (
 )
 from ..operators import features as feat
 from ..operators import lines as line_ops
-from ..operators import profiling, rules, stats
+from ..operators import backtest, profiling, reuse, rules, stats
 from ..session import checkpointed
 from ..sources import records
 
@@ -336,3 +336,22 @@ def approx_monthly_distinct_vendors(spark: SparkSession, tables_dir: str, rsd: f
         F.count(F.lit(1)).alias("exact_rows"),
         F.approx_count_distinct("vendor", rsd).alias("vendors_approx"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Receipts over time
+# ---------------------------------------------------------------------------
+
+def find_reused_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of receipts that are the same or nearly so, to find expenses claimed twice."""
+    return reuse.reused_receipts(receipts(spark, tables_dir))
+
+
+def backtest_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the rules would have done in each month with what was known when it began."""
+    rows = receipts(spark, tables_dir).where(~F.coalesce(F.col("id").startswith("cord_"), F.lit(False)))
+    rows = rows.withColumn("given", F.coalesce("is_forged", "label.is_forged"))
+    resolved = resolve_fields(records.normalize_records(rows, keep=("given",)))
+    arrivals = resolved.groupBy("id", "received_at").agg(F.min(F.struct(
+        "vendor", total_value(F.col("total")).alias("total_num"), F.col("given").alias("label"))).alias("row"))
+    return backtest.backtest(checkpointed(arrivals.select("id", "received_at", "row.*")))

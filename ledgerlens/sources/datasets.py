@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import ast
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,6 @@ from pyspark.sql.types import StringType
 
 from ..functions.text import strip_ws
 
-#: A side or corner beyond this is no number of pixels, and might not fit a double.
-MAX_PIXELS = 1e300
-
 
 def stem(name: Column) -> Column:
     """File name without its last extension."""
@@ -117,6 +115,14 @@ REGION_SCHEMA = (
 )
 
 
+def _as_double(number: int | float) -> float:
+    """The number as a double; integers beyond its range are infinite."""
+    try:
+        return float(number)
+    except OverflowError:
+        return math.copysign(math.inf, number)
+
+
 def rectangle_regions(literal: str | None) -> list[dict]:
     """Complete rectangles of one annotation, a Python literal; none if it isn't a valid dict."""
     try:
@@ -130,10 +136,10 @@ def rectangle_regions(literal: str | None) -> list[dict]:
         shape, attributes = (part if isinstance(part, dict) else {} for part in (
             region.get("shape_attributes"), region.get("region_attributes")))
         sides = [shape.get(side) for side in ("x", "y", "width", "height")]
-        if shape.get("name") != "rect" or any(type(side) not in (int, float) or abs(side) > MAX_PIXELS for side in sides):
+        if shape.get("name") != "rect" or any(type(side) not in (int, float) for side in sides):
             continue
         entity, changes = attributes.get("Entity type", "Unknown"), attributes.get("Modified area")
-        found.append(dict(zip("xywh", map(float, sides))) | {
+        found.append(dict(zip("xywh", map(_as_double, sides))) | {
             "region_no": number,
             "entity_type": None if entity is None else str(entity),
             "mod_types": [str(k) for k, v in changes.items() if v is True] if isinstance(changes, dict) else [],

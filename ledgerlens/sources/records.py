@@ -148,20 +148,25 @@ def json_object(text: Column) -> Column:
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
-def _own_members(line: Column, depth: int = 6) -> Column:
-    """The keys and plain numbers of an object, without string values and nested values up to ``depth``."""
+def _own_members(line: Column) -> Column:
+    """The keys and plain numbers of an object, without string values and anything nested.
+
+    Each pass removes the innermost objects and lists, so as many passes as
+    there are opening brackets leave none, however deep they are.
+    """
     members = F.regexp_replace(strip_ws(line), r'("(?:[^"\\]++|\\.)*+"\s*:)|"(?:[^"\\]++|\\.)*+"', "$1")
     members = F.regexp_replace(members, r"^\{|\}$", "")
-    for _ in range(depth):
-        members = F.regexp_replace(members, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "")
-    return members
+    brackets = F.length(members) - F.length(F.translate(members, "{[", ""))
+    return F.when(brackets == 0, members).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(brackets, F.lit(1))), members,
+        lambda left, _: F.regexp_replace(left, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "")))
 
 
-def _json_text(line: Column, variant: Column, key: str) -> Column:
+def _json_text(members: Column, key: str) -> Column:
     """A top-level value as text; a JSON number keeps the digits as written."""
     as_text = F.expr(f"try_variant_get(__v, '$.{key}', 'string')")
     kind = F.expr(f"schema_of_variant(try_variant_get(__v, '$.{key}', 'variant'))")
-    numbers = F.regexp_extract_all(_own_members(line), F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), 1)
+    numbers = F.regexp_extract_all(members, F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), 1)
     written = F.try_element_at(numbers, F.lit(-1))
     is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
     return F.when(is_number, F.coalesce(written, as_text)).otherwise(as_text)
@@ -177,7 +182,7 @@ def parse_receipt_json(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     accept_repeated_keys(raw.sparkSession)
     kept = raw.where(~(strip_ws(F.col("line")) == F.lit("")) & F.col("line").isNotNull())
-    with_v = kept.withColumn("__v", json_object(F.col("line")))
+    with_v = kept.withColumns({"__v": json_object(F.col("line")), "__members": _own_members(F.col("line"))})
     ok = F.col("__v").isNotNull()
     status = F.when(ok, F.lit("ok")).otherwise(F.lit("malformed"))
     if strict:
@@ -188,7 +193,6 @@ def parse_receipt_json(raw: DataFrame, strict: bool = False) -> DataFrame:
     def get(path: str, typ: str) -> Column:
         return F.when(ok, F.expr(f"try_variant_get(__v, '$.{path}', '{typ}')"))
 
-    line = F.col("line")
     out = with_v.select(
         "file",
         F.col("line_no").cast("long").alias("line_no"),
@@ -196,9 +200,9 @@ def parse_receipt_json(raw: DataFrame, strict: bool = False) -> DataFrame:
         get("id", "string").alias("id"),
         get("ocr_lines", "array<string>").alias("ocr_lines"),
         get("fields", "map<string,string>").alias("fields"),
-        F.when(ok, _json_text(line, F.col("__v"), "vendor")).alias("vendor"),
-        F.when(ok, _json_text(line, F.col("__v"), "date")).alias("date"),
-        F.when(ok, _json_text(line, F.col("__v"), "total")).alias("total"),
+        F.when(ok, _json_text(F.col("__members"), "vendor")).alias("vendor"),
+        F.when(ok, _json_text(F.col("__members"), "date")).alias("date"),
+        F.when(ok, _json_text(F.col("__members"), "total")).alias("total"),
         get("is_forged", "int").alias("is_forged"),
         get("label", "struct<is_forged:int,fraud_type:string>").alias("label"),
         get("image_path", "string").alias("image_path"),

@@ -7,12 +7,12 @@ fields, because downstream readers distinguish a missing field from a null.
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .datasets import stem
+from .files import write_files
+
 PREDICTION_COLUMNS = ("id", "vendor", "date", "total", "is_forged")
 SUMMARY_COLUMNS = ("image", "image_path", "split", "forged", "num_boxes", "digital_annotation",
                    "handwritten_annotation")
@@ -45,40 +45,24 @@ def write_records_by_split(records: DataFrame, path: str) -> DataFrame:
                                         F.count(F.lit(1)).alias("records"))
 
 
-def _write_label_files(out_dir: str):
-    def write(rows):
-        for row in rows:
-            folder = os.path.join(out_dir, "labels", row["split"])
-            os.makedirs(folder, exist_ok=True)
-            stem = os.path.splitext(row["image"])[0]
-            with open(os.path.join(folder, f"{stem}.txt"), "w", encoding="utf-8") as fh:
-                fh.write("".join(line + "\n" for line in row["label_lines"]))
-    return write
-
-
-def _copy_images(source_root: str, out_dir: str):
-    def copy(rows):
-        for row in rows:
-            target = os.path.join(out_dir, row["image_path"])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            shutil.copyfile(os.path.join(source_root, row["src_path"]), target)
-    return copy
-
-
-def write_detection_dataset(summary: DataFrame, out_dir: str, images_root: str | None = None) -> None:
-    """Export label files, the summary CSV and (optionally) the images.
+def write_detection_dataset(summary: DataFrame, out_dir: str, images: DataFrame | None = None) -> str:
+    """Export labels, summary and images for object detection; returns the export's own new folder.
 
-    ``summary`` is the output of the detection summary with ``label_lines``
-    and ``src_path``.  Each image gets ``labels/<split>/<stem>.txt`` (empty
-    when it has no region); the tasks write the files in parallel, so
-    ``out_dir`` must be storage every executor can reach.  With
-    ``images_root`` the source images are copied to ``images/<split>/``.
+    ``summary`` has ``label_lines`` and ``src_path``; each image gets
+    ``labels/<split>/<stem>.txt``, empty when it has no region.  ``images`` (path,
+    content) holds the bytes of the source images, as read by Spark; they go to
+    ``images/<split>/``.  The summary is a CSV file per task in ``summary``,
+    written last.  A failed job leaves nothing behind.
     """
-    summary.select("image", "split", "label_lines").foreachPartition(_write_label_files(out_dir))
-    summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").option("header", "true").csv(
-        os.path.join(out_dir, "summary"))
-    if images_root:
-        summary.select("image_path", "src_path").foreachPartition(_copy_images(images_root, out_dir))
+    lines = F.concat_ws("", F.transform("label_lines", lambda line: F.concat(line, F.lit("\n"))))
+    out = summary.select(F.concat(F.lit("labels/"), "split", F.lit("/"), stem(F.col("image")), F.lit(".txt")).alias("path"),
+                         F.encode(lines, "utf-8").alias("content"))
+    if images is not None:
+        out = out.unionByName(summary.select(F.col("src_path").alias("path"), "image_path").join(images, "path").select(
+            F.col("image_path").alias("path"), "content"))
+    folder = write_files(out, out_dir)
+    summary.select(*SUMMARY_COLUMNS).write.option("header", "true").csv(f"{folder}/summary")
+    return folder
 
 
 def skipped_images(manifest: DataFrame, summary: DataFrame) -> DataFrame:

@@ -149,3 +149,14 @@ def test_nested_receipt_lines(spark):
     assert out["cord_train_00007"]["ocr_lines"] == ["TEA", "1", "5,000", '["a","b"]']
     assert out["cord_train_00007"]["total"] == "5,000"
     assert out["cord_test_00008"]["empty"] is True
+
+
+def test_nested_numbers_of_any_depth_are_not_top_level(spark):
+    # Made-up records: a total ten levels down, after and before the record's own.
+    deep = '{"total": 7.5}'
+    for level in range(10):
+        deep = f'{{"level{level}": [{deep}]}}'
+    lines = [f'{{"total": 5.00, "extra": {deep}}}', f'{{"extra": {deep}, "total": 5.00}}', f'{{"extra": {deep}}}']
+    raw = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    got = records.parse_receipt_json(raw).orderBy("line_no").collect()
+    assert [(r.status, r.total) for r in got] == [("ok", "5.00"), ("ok", "5.00"), ("ok", None)]

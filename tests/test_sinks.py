@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
-from ledgerlens.sources import sinks
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerlens.sources import files, sinks
 
 
 def read_lines(folder):
@@ -35,16 +38,41 @@ def test_records_by_split(spark):
     assert sorted(n for n in os.listdir(path) if n.startswith("split=")) == ["split=test", "split=train"]
 
 
-def test_detection_label_files(spark):
-    out = tempfile.mkdtemp(prefix="sink-")
-    df = spark.createDataFrame([
-        ("a.png", "images/train/a.png", "train", 1, 1, 0, 0, ["0 0.5 0.5 0.1 0.1"], "findit/train/a.png"),
+SUMMARY = ("image string, image_path string, split string, forged int, num_boxes int, digital_annotation int, "
+           "handwritten_annotation int, label_lines array<string>, src_path string")
+
+
+def files_below(folder):
+    found = {}
+    for root, _, names in os.walk(folder):
+        for name in names:
+            with open(os.path.join(root, name), "rb") as fh:
+                found[os.path.relpath(os.path.join(root, name), folder)] = fh.read()
+    return found
+
+
+def test_detection_dataset(spark, tmp_path):
+    summary = spark.createDataFrame([
+        ("a.png", "images/train/a.png", "train", 1, 1, 0, 0, ["0 0.5 0.5 0.1 0.1", "0 0.2 0.2 0.1 0.1"], "findit/train/a.png"),
         ("b.jpg", "images/val/b.jpg", "val", 0, 0, 0, 0, [], "findit/val/b.jpg"),
-    ], "image string, image_path string, split string, forged int, num_boxes int, digital_annotation int, "
-       "handwritten_annotation int, label_lines array<string>, src_path string")
-    sinks.write_detection_dataset(df, out)
-    with open(os.path.join(out, "labels", "train", "a.txt"), encoding="utf-8") as fh:
-        assert fh.read() == "0 0.5 0.5 0.1 0.1\n"
-    with open(os.path.join(out, "labels", "val", "b.txt"), encoding="utf-8") as fh:
-        assert fh.read() == ""
-    assert os.path.isdir(os.path.join(out, "summary"))
+    ], SUMMARY)
+    images = spark.createDataFrame([("findit/train/a.png", b"\x89 made up"), ("findit/val/b.jpg", b"")], "path string, content binary")
+    folder = sinks.write_detection_dataset(summary, str(tmp_path), images)
+    got = {k: v for k, v in files_below(folder).items() if not k.startswith(("summary", "_", "."))}
+    assert got == {"labels/train/a.txt": b"0 0.5 0.5 0.1 0.1\n0 0.2 0.2 0.1 0.1\n", "labels/val/b.txt": b"",
+                   "images/train/a.png": b"\x89 made up", "images/val/b.jpg": b""}
+    assert spark.read.option("header", True).csv(f"{folder}/summary").count() == 2
+
+
+def test_failed_export_leaves_nothing(spark, tmp_path):
+    good = spark.createDataFrame([("x/a.txt", b"first")], "path string, content binary")
+    first = files.write_files(good, str(tmp_path))
+    rows = spark.range(40).repartition(4).select(
+        F.concat(F.lit("x/"), F.col("id").cast("string")).alias("path"),
+        F.when(F.col("id") == 39, F.raise_error(F.lit("broken image"))).otherwise(F.encode(F.lit("new"), "utf-8")).alias("content"))
+    with pytest.raises(Exception, match="broken image"):
+        files.write_files(rows, str(tmp_path))
+    assert [os.path.join(str(tmp_path), d) for d in os.listdir(tmp_path)] == [first]
+    assert files.latest_export(str(tmp_path)) == first and files_below(first)["x/a.txt"] == b"first"
+    second = files.write_files(good.limit(0), str(tmp_path))
+    assert files.latest_export(str(tmp_path)) == second and files_below(second) == {"_SUCCESS": b"0"}
