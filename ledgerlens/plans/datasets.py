@@ -13,8 +13,11 @@ from ..operators import features as feat
 from ..operators import lines as line_ops
 from ..operators import rules
 from ..operators.profiling import top_k_per_group
+from ..session import checkpointed, scratch_path
 from ..sources import datasets as ds
 from ..sources import records
+from ..sources.raw_folder import read_images
+from ..sources.sinks import skipped_images, write_detection_dataset
 
 MEASURES = ("n_lines", "n_chars", "n_words", "avg_line_len")
 
@@ -155,14 +158,27 @@ def explode_forgery_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.forgery_regions(tables.load(spark, tables_dir, "split_manifest"))
 
 
-def build_detection_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = ds.detection_summary(tables.load(spark, tables_dir, "split_manifest"),
-                                   tables.load(spark, tables_dir, "image_files"))
+def _detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.detection_summary(tables.load(spark, tables_dir, "split_manifest"), tables.load(spark, tables_dir, "image_files"))
+
+
+def build_detection_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            images_dir: str | None = None) -> DataFrame:
+    """Export the annotated images for object detection; returns the summary of the images exported.
+
+    Each run writes a new folder below ``out_dir`` (by default in the shared
+    checkpoint folder) with label files, the summary and the list of skipped
+    images, and copies the images themselves if ``images_dir`` holds them.
+    """
+    summary = checkpointed(_detection_summary(spark, tables_dir))
+    images = read_images(spark, images_dir) if images_dir else None
+    folder = write_detection_dataset(summary, out_dir or scratch_path(spark, "detection-dataset"), images)
+    skipped_images(tables.load(spark, tables_dir, "split_manifest"), summary).write.option("header", "true").csv(f"{folder}/skipped")
     return summary.drop("src_path")
 
 
 def annotation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_detection_dataset(spark, tables_dir).groupBy("split").agg(
+    return _detection_summary(spark, tables_dir).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.sum("forged").cast("bigint").alias("forged_sum"),
         F.avg("forged").alias("forged_mean"),

@@ -16,7 +16,7 @@ from ..functions.text import total_value
 from ..operators import stats
 from ..session import scratch_path
 from ..sources import records
-from ..streaming import jobs
+from ..streaming import jobs, vendor_totals
 
 
 def stream_ingest_receipt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +49,10 @@ def upsert_receipt_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.upsert_batches_to(spark, tables.table_path(tables_dir, "receipts"),
                            os.path.join(run, "store"), os.path.join(run, "checkpoint"))
     return jobs.read_store(spark, os.path.join(run, "store"))
+
+
+def maintain_vendor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor statistics kept current batch by batch as receipts arrive."""
+    run = scratch_path(spark, "vendor-stats")
+    vendor_totals.maintain(spark, tables.table_path(tables_dir, "receipts"), os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+    return vendor_totals.saved_stats(spark, os.path.join(run, "store"))

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import datasets
 from ledgerlens.sources import files, sinks
 
 
@@ -76,3 +77,21 @@ def test_failed_export_leaves_nothing(spark, tmp_path):
     assert files.latest_export(str(tmp_path)) == first and files_below(first)["x/a.txt"] == b"first"
     second = files.write_files(good.limit(0), str(tmp_path))
     assert files.latest_export(str(tmp_path)) == second and files_below(second) == {"_SUCCESS": b"0"}
+
+
+def test_detection_job_copies_images_and_lists_skipped_ones(spark, tmp_path):
+    tables_dir, images, out = tmp_path / "tables", tmp_path / "images", str(tmp_path / "out")
+    # Made up: one image that exists, one that doesn't.
+    spark.createDataFrame([("a.png", "train", "1", "0", "1", None), ("b.png", "val", "0", "0", "0", None)],
+                          "image string, split string, forged string, digital_annotation string, handwritten_annotation string, "
+                          "forgery_annotations string").write.parquet(str(tables_dir / "split_manifest.parquet"))
+    spark.createDataFrame([("findit/train/a.png", 10, 10)], "path string, width int, height int").write.parquet(
+        str(tables_dir / "image_files.parquet"))
+    (images / "findit" / "train").mkdir(parents=True)
+    (images / "findit" / "train" / "a.png").write_bytes(b"made up")
+    for _ in range(2):
+        summary = datasets.build_detection_dataset(spark, str(tables_dir), out, str(images))
+    assert [r.image for r in summary.collect()] == ["a.png"]
+    folder = files.latest_export(out)
+    assert files_below(folder)["images/train/a.png"] == b"made up" and files_below(folder)["labels/train/a.txt"] == b""
+    assert [r.image for r in spark.read.option("header", True).csv(f"{folder}/skipped").collect()] == ["b.png"]
