@@ -102,7 +102,7 @@ def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.nda
             yield words[:0]
 
 
-def slices(texts: list, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def slices(texts: list, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts with about ``limit`` characters, at least one text each."""
     start = size = 0
     for i, text in enumerate(texts):
