@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import decontamination, language_id, mixing, shingle_join, token_files
 from ledgerlens.llm.common import read_table, written
 
-#: Documents whose language is less certain than this are rejected.
+#: Documents without a label whose language is less certain than this are rejected.
 LEAST_CERTAINTY = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; fill in missing labels.
 
-    Null texts, texts without letters and texts of no certain language go.
+    Null texts and texts without letters go, and so do those of no certain
+    language that carry no label.
     """
     judged = language_id.identify(docs, language_id.train(docs))
-    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)
+    known = (F.col("lang_pred") != language_id.UNDETERMINED) & ((F.col("score") >= LEAST_CERTAINTY) | F.col("lang").isNotNull())
     return judged.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
