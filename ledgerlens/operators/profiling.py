@@ -16,6 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.records import normalize_records
+from .stats import weighted_quantiles
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def group_quantiles(rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group, null keys included, without a task that holds a whole group."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("__x")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    return weighted_quantiles(counts, keys, "__x", "__c", quantiles).drop("n")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -62,25 +72,23 @@ def describe_by_class(rows: DataFrame, value: str, cls: str, classes: Sequence[s
     tagged = kept.select(
         F.explode(F.array(F.lit("all"), F.col(cls).cast("string"))).alias("group"), F.col(value).alias("x")
     )
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = tagged.groupBy("group").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").cast("double").alias("min"),
-        q.alias("q"),
         F.max("x").cast("double").alias("max"),
     )
     spark = rows.sparkSession
     groups = spark.createDataFrame([(g,) for g in ("all", *classes)], "group string")
-    out = groups.join(agg, "group", "left")
+    out = groups.join(agg, "group", "left").join(group_quantiles(tagged, ["group"], "x", QUARTILES), "group", "left")
     return out.select(
         "group",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+        *QUARTILES,
         "max",
     )
 
@@ -134,15 +142,15 @@ def histograms(rows: DataFrame, specs: Sequence[tuple[str, Column, str, int]]) -
 
 def vendor_summary(rows: DataFrame, vendor: str = "vendor", value: str = "total_num") -> DataFrame:
     """Per vendor: count, mean, sample std, min, max and exact median."""
-    kept = rows.where(F.col(vendor).isNotNull() & F.col(value).isNotNull())
-    return kept.groupBy(F.col(vendor).alias("vendor")).agg(
+    kept = rows.where(F.col(vendor).isNotNull() & F.col(value).isNotNull()).select(F.col(vendor).alias("vendor"), value)
+    medians = group_quantiles(kept, ["vendor"], value, {"median": 0.5})
+    return kept.groupBy("vendor").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).cast("double").alias("min"),
         F.max(value).cast("double").alias("max"),
-        F.median(value).cast("double").alias("median"),
-    ).withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
+    ).withColumn("std", F.when(F.col("count") >= 2, F.col("std"))).join(medians, "vendor")
 
 
 def comparable(df: DataFrame) -> DataFrame:

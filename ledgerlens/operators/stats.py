@@ -41,26 +41,35 @@ def _running_counts(counts: DataFrame, keys: list[str], value: str, weight: str)
     return running_sum_within(counts, keys, value, weight, block=value_block(F.col(value)))
 
 
-def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
-    """Exact median per key from (value, count) pairs.
-
-    Running counts over the values sorted within each key locate the middle
-    one or two positions; with two, the result is ``0.5·a + 0.5·b``, the
-    same interpolation as ``percentile``.  Work grows with distinct values,
-    not rows, and a key with many distinct values is split over tasks.
-    Returns keys, ``n`` (total weight) and ``median``.
+def weighted_quantiles(counts: DataFrame, keys: list[str], value: str, weight: str,
+                       quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per key from (value, count) pairs.
+
+    ``quantiles`` maps result columns to shares.  Running counts over the
+    values sorted within each key locate the one or two positions around a
+    share, between which the result is interpolated as ``percentile`` does.
+    Work grows with distinct values, not rows, and a key with many distinct
+    values is split over tasks.  Returns keys, ``n`` (total weight) and quantiles.
     """
     w = _running_counts(counts, keys, value, weight)
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.ceil((F.col("__n") + 1) / 2)
     before = F.col("__cum") - F.col(weight)
+    grouped = w.groupBy(*keys) if keys else w.groupBy()
 
-    def at(pos):
-        return F.min(F.when((before < pos) & (pos <= F.col("__cum")), F.col(value)))
+    def at(position: Column) -> Column:
+        return F.min(F.when((before < position) & (position <= F.col("__cum")), F.col(value)))
 
-    grouped = w.groupBy(*keys) if keys else w.groupBy()
-    picked = grouped.agg(F.max("__n").alias("n"), at(lo).alias("__a"), at(hi).alias("__b"))
-    return picked.select(*keys, "n", (F.col("__a") * 0.5 + F.col("__b") * 0.5).alias("median"))
+    picked, results = [F.max("__n").alias("n")], []
+    for i, (name, share) in enumerate(quantiles.items()):
+        position = (F.col("__n") - 1) * F.lit(share) + 1
+        picked += [at(F.floor(position)).alias(f"__a{i}"), at(F.ceil(position)).alias(f"__b{i}")]
+        low, high, above = F.col(f"__a{i}"), F.col(f"__b{i}"), (F.col("n") - 1) * F.lit(share) % 1
+        results.append(F.when(low == high, low).otherwise((1 - above) * low + above * high).cast("double").alias(name))
+    return grouped.agg(*picked).select(*keys, "n", *results)
+
+
+def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """Exact median per key from (value, count) pairs: keys, ``n`` (total weight) and ``median``."""
+    return weighted_quantiles(counts, keys, value, weight, {"median": 0.5})
 
 
 def stats_from_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from ..functions.text import tokenize, word_count
 from ..operators import features as feat
 from ..operators import lines as line_ops
 from ..operators import rules
-from ..operators.profiling import top_k_per_group
+from ..operators.profiling import group_quantiles, top_k_per_group
 from ..session import checkpointed, scratch_path
 from ..sources import datasets as ds
 from ..sources import records
@@ -74,23 +74,29 @@ def _length_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])).alias("m")).select("is_forged", "m.measure", "m.v")
 
 
+def _same_class_and_measure(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on class and measure; receipts without a class are a class of their own."""
+    other = right.withColumnsRenamed({"is_forged": "__class", "measure": "__measure"})
+    same = F.col("is_forged").eqNullSafe(F.col("__class")) & (F.col("measure") == F.col("__measure"))
+    return left.join(other, same).drop("__class", "__measure")
+
+
 def class_length_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _length_measures(spark, tables_dir).groupBy("is_forged", "measure").agg(
+    vals = _length_measures(spark, tables_dir)
+    summary = vals.groupBy("is_forged", "measure").agg(
         F.avg("v").alias("mean"),
-        F.median("v").cast("double").alias("median"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
         F.count(F.lit(1)).alias("__n"),
-    ).withColumn("std", F.when(F.col("__n") >= 2, F.col("std"))).drop("__n")
+    ).withColumn("std", F.when(F.col("__n") >= 2, F.col("std")))
+    medians = group_quantiles(vals, ["is_forged", "measure"], "v", {"median": 0.5})
+    return _same_class_and_measure(summary, medians).select("is_forged", "measure", "mean", "median", "std", "min", "max")
 
 
 def class_length_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     vals = _length_measures(spark, tables_dir)
-    q = vals.groupBy("is_forged", "measure").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select("is_forged", "measure", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-             F.col("q")[2].alias("q3"))
+    q = group_quantiles(vals, ["is_forged", "measure"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

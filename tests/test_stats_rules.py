@@ -1,9 +1,10 @@
 """Vendor statistics, rule probability, rule verdicts and evaluation."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
-from ledgerlens.operators import rules, stats
+from ledgerlens.operators import profiling, rules, stats
 
 
 @pytest.fixture
@@ -133,8 +134,6 @@ def test_score_does_not_depend_on_partitioning(spark, totals):
 
 
 def test_hot_vendor_medians_span_partitions_and_match_percentile(spark):
-    from pyspark.sql import functions as F
-
     # One vendor holds most rows and most distinct values; others are small, with repeats and odd sizes.
     hot = [("hot", float(v % 997) + 0.25 * (v % 3)) for v in range(3000)]
     small = [("one", 7.0), ("pair", 1.0), ("pair", 4.0), ("even", 2.0), ("even", 2.0), ("even", 9.0), ("even", 11.0)]
@@ -147,3 +146,14 @@ def test_hot_vendor_medians_span_partitions_and_match_percentile(spark):
     want = {r["vendor"]: (r["n"], r["m"]) for r in df.groupBy("vendor").agg(
         F.count(F.lit(1)).alias("n"), F.percentile("total_num", 0.5).alias("m")).collect()}
     assert got == want
+
+
+def test_quantiles_match_percentile_in_every_group(spark):
+    # Made-up values over several blocks, with ties, negative ones and groups of one to four rows.
+    rows = [("big", (i * 37 % 101) / 4 - 9) for i in range(500)] + [("four", v) for v in (3.0, -1.5, 8.25, 3.0)]
+    rows += [("two", 1.0), ("two", 2.0), ("one", 7.0), (None, 5.0), (None, 6.0), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    shares = {"low": 0.0, "q1": 0.25, "odd": 0.9, "high": 1.0}
+    expected = df.where("v is not null").groupBy("k").agg(F.percentile("v", F.array(*[F.lit(s) for s in shares.values()])).alias("q"))
+    got = {r.k: list(r)[1:] for r in profiling.group_quantiles(df, ["k"], "v", shares).collect()}
+    assert got == {r.k: pytest.approx(r.q) for r in expected.collect()}
