@@ -1,19 +1,18 @@
 """Jobs over OCR box files and their truth files.
 
-Box lines are parsed once into a long boxes table, packed per scan into an
-ordered array (one shuffle by scan id), and every layout query is a
-projection of that per-scan array, exploded back to rows where the result is
-per box or per line.
+Box lines are parsed once into a long boxes table.  Lines, neighbours and amounts
+next to a box come from joins on page heights.  The rules for whole fields
+(vendor, date, total) pack a scan's boxes into an ordered array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import tables
 from ..functions.text import strip_ws, total_value
-from ..operators import layout
+from ..operators import layout, page_lines
 from ..operators import lines as line_ops
 from ..operators.profiling import top_k
 from ..sources import records
@@ -46,41 +45,20 @@ def reading_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_boxes_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = scans(spark, tables_dir).select("id", F.explode(layout.seed_lines(F.col("boxes"))).alias("l"))
-    return lines.select(
-        "id", F.col("l.line_no").alias("line_no"), F.col("l.seed_box_no").alias("seed_box_no"),
-        F.col("l.y").alias("y"),
-        F.transform("l.members", lambda m: m["box_no"]).alias("box_nos"),
-        F.array_join(F.transform("l.members", lambda m: m["text"]), " ").alias("text"),
-    )
-
-
-def _clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scans(spark, tables_dir).select(
-        "id", layout.running_mean_lines(F.col("boxes")).alias("lines")
-    )
+    return page_lines.seeded_lines(boxes(spark, tables_dir))
 
 
 def cluster_boxes_into_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clustered(spark, tables_dir).select("id", F.explode("lines").alias("l")).select(
-        "id", F.col("l.line_no").alias("line_no"), F.col("l.y").alias("y"),
-        F.transform("l.members", lambda m: m["box_no"]).alias("box_nos"),
-        F.array_join(F.transform("l.members", lambda m: m["text"]), " | ").alias("text"),
-    )
+    return page_lines.clustered_lines(boxes(spark, tables_dir))
 
 
 def total_line_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustered lines mentioning a total or amount due, with the next three."""
-    texts = _clustered(spark, tables_dir).select(
-        "id", F.transform("lines", lambda l: F.array_join(F.transform(l["members"], lambda m: m["text"]), " | ")).alias("t")
-    )
-    rows = texts.select("id", "t", F.posexplode("t").alias("pos", "text"))
-    low = F.lower(F.col("text"))
-    hit = rows.where(F.contains(low, F.lit("total")) | F.contains(low, F.lit("amount due")))
-    return hit.select(
-        "id", (F.col("pos") + 1).cast("int").alias("line_no"), "text",
-        *[F.try_element_at(F.col("t"), F.col("pos") + F.lit(k + 1)).alias(f"next_{k}") for k in (1, 2, 3)],
-    )
+    down = Window.partitionBy("id").orderBy("line_no")
+    lines = page_lines.clustered_lines(boxes(spark, tables_dir)).select(
+        "id", "line_no", "text", *[F.lead("text", k).over(down).alias(f"next_{k}") for k in (1, 2, 3)])
+    low = F.lower("text")
+    return lines.where(F.contains(low, F.lit("total")) | F.contains(low, F.lit("amount due")))
 
 
 def same_line_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,10 +94,7 @@ def amount_right_of_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_below_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_box = scans(spark, tables_dir).select("id", F.explode(F.transform(
-        "boxes", lambda b: F.struct(b["box_no"].alias("box_no"), layout.money_below(F.col("boxes"), b).alias("m"))
-    )).alias("x"))
-    return per_box.select("id", F.col("x.box_no").alias("box_no"), F.col("x.m").alias("below_amount"))
+    return page_lines.money_below(boxes(spark, tables_dir))
 
 
 def date_from_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
