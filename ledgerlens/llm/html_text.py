@@ -220,6 +220,7 @@ def main_text(page: str | None) -> str:
             if best is root or element.points > best.points:
                 best = element
     whole = _container(best)
+    marked = whole.tag in ("article", "main")
     out, title = [], None
     for element, text, _ in blocks:
         around = (element, *element.above())
@@ -227,7 +228,8 @@ def main_text(page: str | None) -> str:
         if element.tag == "h1":
             # A title above the article belongs to it, unless it has one of its own.
             title = "" if inside else text if not out else title
-        menu = next((e for e in around if e.tag in ("ul", "ol", "table", "div") and e is not whole), None)
+        # What a marked article lists, sources for example, is part of it; elsewhere a list of mere links is a menu.
+        menu = None if marked else next((e for e in around if e.tag in ("ul", "ol", "table", "div") and e is not whole), None)
         if inside and not (menu and menu.linked > 0.7 * menu.chars and len(menu.children) > 2):
             out.append(text)
     return " ".join([title, *out] if title else out)

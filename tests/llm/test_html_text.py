@@ -45,6 +45,14 @@ def test_short_parts_of_an_article():
     assert main_text(f"<main><header><h1>Flood</h1></header><article>{long}</article></main>") == f"Flood {told}"
 
 
+def test_lists_of_links():
+    """An article keeps its sources; a list of mere links on a page without one is a menu."""
+    links = "<ul><li><a href=1>Report one</a><li><a href=2>Report two</a><li><a href=3>Report three</a></ul>"
+    assert main_text(f"<article>{STORY}<h2>Sources</h2>{links}</article>") == f"{TOLD} Sources Report one Report two Report three"
+    assert main_text(f"<div>{links}{STORY}</div>") == TOLD
+    assert main_text(f"<article><nav>{links}</nav>{STORY}</article>") == TOLD
+
+
 def test_long_page():
     assert main_text("<div>" * 300 + "<p>" + "word, " * 200_000 + "</p>").count("word,") == 200_000
 
