@@ -30,6 +30,8 @@ SPAN = 9
 FILTER_BITS = 25
 #: Words around a hit that are compared, on either side.
 MARGIN = 40
+#: Items with fewer words say too little to be found inside a text; only a text that is such an item as a whole holds it.
+LEAST_WORDS = 4
 #: What an equal word gives and a replaced one costs: a stretch with a third replaced still gains.
 EQUAL, REPLACED = 1000, 1999
 
@@ -54,20 +56,22 @@ def _filter_places(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _items(tests: DataFrame) -> DataFrame:
-    """Seeds of all test items: ``seed, item, at, words``."""
+    """Seeds of all test items: ``seed, item, at, words``; an item's words stand at its first seed only."""
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, bounds = text_words([text])
                 short = (len(words),) if 0 < len(words) < SPAN else ()
+                whole = len(SEEDS) if short else 0
                 for number, (hashes, inside, _) in enumerate(_seeds(words, bounds, short)):
-                    if short and number < len(SEEDS):
-                        continue
                     n = int(inside.sum())
+                    if number < whole or not n:
+                        continue
+                    wording = [words.view(np.int64) if number == whole else None] + [None] * (n - 1)
                     yield pa.RecordBatch.from_pydict({
                         "seed": pa.array(hashes[inside].view(np.int64)), "item": pa.array([item] * n, batch.column(0).type),
                         "at": pa.array(np.flatnonzero(inside), pa.int32()),
-                        "words": pa.array([words.view(np.int64)] * n, pa.list_(pa.int64()))})
+                        "words": pa.array(wording, pa.list_(pa.int64()))})
 
     return tests.mapInArrow(seeds, f"seed long, item {tests.dtypes[0][1]}, at int, words array<long>")
 
@@ -84,12 +88,15 @@ def _filter(items: DataFrame) -> tuple[bytes, tuple[int, ...]]:
     total = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     for row in items.select("seed").coalesce(8).mapInArrow(bits, "bits binary").toLocalIterator():
         total |= np.frombuffer(row.bits, dtype=np.uint8)
-    short = items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()
+    short = items.where("words is not null").select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()
     return total.tobytes(), tuple(sorted(r.n for r in short))
 
 
 def _regions(docs: DataFrame, seed_filter: bytes, short: tuple[int, ...]) -> DataFrame:
-    """Parts of documents with likely hits: ``id, start, words, hits``; a hit is a seed and its position."""
+    """Parts of documents with likely hits: ``id, start, all_words, words, hits``.
+
+    ``all_words`` is the length of the whole document; a hit is a seed and its position.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,21 +117,23 @@ def _regions(docs: DataFrame, seed_filter: bytes, short: tuple[int, ...]) -> Dat
                 order = np.argsort(at, kind="stable")
                 at, seeds = at[order], seeds[order]
                 cuts = np.flatnonzero((np.diff(at) > MARGIN) | (np.diff(owner[at]) > 0)) + 1
-                out = {k: [] for k in ("id", "start", "words", "hits")}
+                out = {k: [] for k in ("id", "start", "all_words", "words", "hits")}
                 for places, found in zip(np.split(at, cuts), np.split(seeds, cuts)):
                     text = owner[places[0]]
                     a = max(bounds[text], places[0] - MARGIN)
                     b = min(bounds[text + 1], places[-1] + SPAN + MARGIN)
                     out["id"].append(ids[first + text])
                     out["start"].append(a - bounds[text])
+                    out["all_words"].append(bounds[text + 1] - bounds[text])
                     out["words"].append(words[a:b].view(np.int64))
                     out["hits"].append([{"seed": s, "at": p} for s, p in zip(found.view(np.int64).tolist(), (places - a).tolist())])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(out["id"], batch.column(0).type), pa.array(out["start"], pa.int64()),
+                    pa.array(out["all_words"], pa.int64()),
                     pa.array(out["words"], pa.list_(pa.int64())),
                     pa.array(out["hits"], pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))], list(out))
 
-    return docs.mapInArrow(scan, f"id {docs.dtypes[0][1]}, start long, words array<long>, "
+    return docs.mapInArrow(scan, f"id {docs.dtypes[0][1]}, start long, all_words long, words array<long>, "
                                  "hits array<struct<seed: long, at: int>>")
 
 
@@ -146,7 +155,8 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text
     """Pairs of documents and test items that share a passage: ``id, item, start, matched``.
 
     A passage counts when at least ``min_words`` words are equal (all words of
-    a shorter item) in a stretch where at most a third was replaced.
+    a shorter item) in a stretch where at most a third was replaced.  An item of
+    fewer than ``LEAST_WORDS`` words only counts where it is the whole text.
     ``matched`` is the largest number of equal words, ``start`` the word of the
     document where the compared stretch begins.  Null and empty texts match nothing.
     Rows that repeat an id are one document in the result.
@@ -160,9 +170,10 @@ def contaminated(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text
     # One comparison per region and way to lay the item along it; the words follow once these are few.
     ways = (hits.join(items.select("seed", "item", "at"), "seed")
             .select("region", "item", (F.col("text_at") - F.col("at")).alias("shift")).distinct())
-    wordings = items.where("at = 0").dropDuplicates(["item", "words"]).select("item", "words")
-    aligned = (ways.join(regions.select("region", "id", "start", F.col("words").alias("text")), "region")
-               .join(wordings, "item"))
+    wordings = items.where("words is not null").dropDuplicates(["item", "words"]).select("item", "words")
+    aligned = (ways.join(regions.select("region", "id", "start", "all_words", F.col("words").alias("text")), "region")
+               .join(wordings, "item")
+               .where((F.size("words") >= LEAST_WORDS) | (F.size("words") == F.col("all_words"))))
     left, right = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("text") - left, F.size("words") - right)
     matched = aligned.select(

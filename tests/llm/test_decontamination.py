@@ -64,6 +64,13 @@ def test_words_replaced_at_equal_steps(spark):
     assert got == {(0, 0): 24, (1, 1): 27, (2, 2): 29, (3, 3): 30, (4, 4): 24, (5, 5): 24}
 
 
+def test_very_short_items_match_whole_texts_only(spark):
+    docs = spark.createDataFrame([(i, f"the answer {i} is yes") for i in range(20)] + [(90, " YES\n"), (91, "is yes")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "yes"), (2, "is yes"), (3, "answer 7 is yes")], "item_id long, text string")
+    got = {(r.id, r.item) for r in decontamination.contaminated(docs, tests).collect()}
+    assert got == {(90, 1), (91, 2), (7, 3)}
+
+
 def test_no_rows(spark, odd_docs, no_docs):
     tests = spark.createDataFrame([(1, "same text")], "item_id long, text string")
     assert decontamination.contaminated(no_docs, tests).count() == 0
