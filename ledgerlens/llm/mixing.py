@@ -73,14 +73,12 @@ def mix_slots(targets: DataFrame, block_words: int, shard_slots: int = 4096, see
                         "source_no", "slot", block.alias("block"))
 
 
-def mix_documents(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text",
-                  source_col: str = "source", block_words: int = 128, most_passes: int = 3) -> DataFrame:
-    """Per row of ``docs``: ``id, source, size, source_size, target, taken``.
+def _laid_out(docs: DataFrame, weights, id_col: str, text_col: str, source_col: str, block_words: int,
+              most_passes: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their sizes and targets, and the mix as passages of them.
 
-    ``size`` is the number of words of the text (null: 0) and ``taken`` the
-    number of its words in the mix, repeats counted, at most ``most_passes``
-    times ``size``.  A null source is a source of its own.  Repeated rows are
-    mixed as separate documents.  The result depends on the rows alone.
+    Passages have ``shard, source_no, slot, row, first_word, words``; ``row``
+    stands for a document.
     """
     sizes = written(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
@@ -100,16 +98,43 @@ def mix_documents(docs: DataFrame, weights, id_col: str = "doc_id", text_col: st
               .withColumn("end", F.col("before") + F.sum("size").over(inside))
               .withColumn("start", F.col("end") - F.col("size")))
 
-    uses = mix_slots(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
     parts = placed.where("size > 0").select("row", "source_no", "start", "end", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("block"))
-    words = (F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words))
-    # The number of blocks grows with the input, which the planner can't see through the exploded slots.
-    taken = (parts.join(uses.hint("merge"), ["source_no", "block"])
-             .groupBy("row").agg(F.sum(words * F.col("uses")).alias("taken")))
-    return (bucketed.join(taken, "row", "left")
+    first = F.greatest("start", F.col("block") * block_words)
+    # The number of slots grows with the input, which the planner can't see through their making.
+    passages = parts.join(mix_slots(targets, block_words).hint("merge"), ["source_no", "block"]).select(
+        "shard", "source_no", "slot", "row", (first - F.col("start")).alias("first_word"),
+        (F.least("end", (F.col("block") + 1) * block_words) - first).alias("words"))
+    return bucketed, passages
+
+
+def mix_passages(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text",
+                 source_col: str = "source", block_words: int = 128, most_passes: int = 3) -> DataFrame:
+    """The mix itself: ``shard, source, slot, id, first_word, words``.
+
+    A slot of a source holds one block, which is made of passages of one or more
+    documents: ``words`` words from ``first_word`` (0-based) on.  Slots of one
+    shard belong into one output file.
+    """
+    rows, passages = _laid_out(docs, weights, id_col, text_col, source_col, block_words, most_passes)
+    return passages.join(rows.select("row", "id", "source"), "row").select("shard", "source", "slot", "id", "first_word", "words")
+
+
+def mix_documents(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text",
+                  source_col: str = "source", block_words: int = 128, most_passes: int = 3) -> DataFrame:
+    """Per row of ``docs``: ``id, source, size, source_size, target, taken, first_shard``.
+
+    ``size`` is the number of words of the text (null: 0) and ``taken`` the
+    number of its words in the mix, repeats counted, at most ``most_passes``
+    times ``size``; ``first_shard`` is the first shard that holds any, or null.
+    A null source is a source of its own.  Repeated rows are mixed as separate
+    documents.  The result depends on the rows alone.
+    """
+    rows, passages = _laid_out(docs, weights, id_col, text_col, source_col, block_words, most_passes)
+    taken = passages.groupBy("row").agg(F.sum("words").alias("taken"), F.min("shard").alias("first_shard"))
+    return (rows.join(taken, "row", "left")
             .select("id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_shard"))
 
 
 def rising_weights(number):
@@ -120,4 +145,4 @@ def rising_weights(number):
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     mixed = mix_documents(read_table(spark, tables_dir, "documents"), rising_weights)
-    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "first_shard")

@@ -63,3 +63,20 @@ def test_every_pass_takes_each_block_once(spark):
     for turn in (0, 1):
         assert sorted(s.block for s in slots if s.slot // 100 == turn) == list(range(100))
     assert len({s.block for s in slots if s.slot >= 200}) == 50
+
+
+def test_passages_are_whole_blocks_of_the_documents(spark):
+    # Made-up documents of 0 to 39 words in two sources.
+    docs = spark.createDataFrame([(i, "w " * (i % 40), "ab"[i % 3 == 0]) for i in range(300)], "doc_id long, text string, source string")
+    slots, taken = defaultdict(int), defaultdict(int)
+    shards = defaultdict(set)
+    for p in mixing.mix_passages(docs, mixing.rising_weights, block_words=50).collect():
+        assert 0 <= p.first_word and 0 < p.words <= p.id % 40 - p.first_word
+        slots[p.source, p.slot] += p.words
+        taken[p.id] += p.words
+        shards[p.source, p.slot].add(p.shard)
+    rows = mixing.mix_documents(docs, mixing.rising_weights, block_words=50).collect()
+    assert {r.id: r.taken for r in rows if r.taken} == taken
+    assert all(len(s) == 1 for s in shards.values())
+    # Only the last block of a source can be shorter.
+    assert sum(words < 50 for words in slots.values()) <= 2 * 3 and max(slots.values()) == 50
