@@ -16,32 +16,14 @@ from pyspark.sql import functions as F
 from . import features, tfidf
 
 
-def term_lists(docs: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
-    """Per document with a known term: ``terms`` in code point order and their unit-length ``weights``.
-
-    Weights are summed in term order, so they don't depend on how rows are spread.
-    A document has at most as many terms as the vocabulary.
-    """
-    known = F.broadcast(vocabulary.select("term", "idf"))
-    weight = (F.lit(1.0) + F.log("tf")) * F.col("idf")
-    listed = (tfidf.term_counts(docs.select(key, "text"), key).join(known, "term")
-              .groupBy(key).agg(F.array_sort(F.collect_list(F.struct("term", weight.alias("w")))).alias("found")))
-    length = F.sqrt(F.aggregate("found", F.lit(0.0), lambda total, t: total + t["w"] * t["w"]))
-    scaled = listed.withColumn("length", length)
-    return scaled.select(key, F.col("found.term").alias("terms"),
-                         F.transform("found", lambda t: F.round(t["w"] / F.col("length"), 6)).alias("weights"))
-
-
 def feature_rows(receipts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per receipt (``id`` is unique): split, the 26 numeric features, terms and weights.
+    """One row per receipt: id, split, the 26 numeric features, terms in code point order and their unit-length weights.
 
     A receipt without any known term has two empty lists.
     """
-    numeric = features.detector_features(receipts).select("id", "split", *features.DETECTOR_FEATURES)
-    return numeric.join(term_lists(receipts, vocabulary), "id", "left").withColumns({
-        "terms": F.coalesce("terms", F.array().cast("array<string>")),
-        "weights": F.coalesce("weights", F.array().cast("array<double>")),
-    })
+    found = features.detector_features(receipts).withColumn("found", tfidf.term_weights(F.col("text"), vocabulary))
+    return found.select("id", "split", *features.DETECTOR_FEATURES, "found.terms",
+                        F.transform("found.weights", lambda w: F.round(w, 6)).alias("weights"))
 
 
 def _folder(store_dir: str, part: str, run: str) -> str:

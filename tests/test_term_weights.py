@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import tfidf
+from ledgerlens.operators import feature_runs, tfidf
 
 
 def _plan(df):
@@ -35,3 +35,13 @@ def test_rare_terms_count_only_without_frequent_ones(spark):
     assert tfidf.fit_vocabulary(counts, docs, fallback_min_df=None).count() == 0
     more = docs.unionByName(spark.createDataFrame([("c", "milk")], "id string, text string"))
     assert [r["term"] for r in tfidf.fit_vocabulary(tfidf.term_counts(more), more).collect()] == ["milk"]
+
+
+def test_kept_weights_need_no_shuffle(spark):
+    receipts = spark.createDataFrame(
+        [("a", "train", "tea milk", "Shop", "01/02/2020", "3.00")],
+        "id string, split string, text string, vendor string, date string, total string")
+    vocabulary = spark.createDataFrame([("milk", 0, 1.0)], "term string, term_no int, idf double")
+    rows = feature_runs.feature_rows(receipts, vocabulary)
+    assert [(r["terms"], r["weights"]) for r in rows.collect()] == [(["milk"], [1.0])]
+    assert "Exchange" not in _plan(rows)
