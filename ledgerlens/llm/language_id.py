@@ -188,7 +188,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     kept = docs.drop("lang_pred", "score")
-    return kept.withColumn("__predicted", predicted(F.col(text_col))).select(*kept.columns, "__predicted.*")
+    # Declared non-deterministic, so that a filter on the result doesn't predict every text a second time.
+    once = predicted.asNondeterministic()
+    return kept.withColumn("__predicted", once(F.col(text_col))).select(*kept.columns, "__predicted.*")
 
 
 def held_out(doc_id: Column) -> Column:

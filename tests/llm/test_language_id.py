@@ -47,3 +47,11 @@ def test_long_text_is_counted_whole(monkeypatch):
     monkeypatch.setattr(language_id, "_PIECE", 97)
     assert (language_id.ngram_counts(text) == whole).all()
     assert language_id.ngram_counts("12 _ !") is None
+
+
+def test_a_filter_on_the_language_predicts_once(spark):
+    model = language_id.LanguageModel((), np.ones(language_id.BUCKETS), np.zeros((language_id.BUCKETS, 1)), np.zeros(1))
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    judged = language_id.identify(docs, model).where("lang_pred = 'und' or score > 0.5")
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert judged.count() == 1
