@@ -34,38 +34,47 @@ def arrivals(receipts: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b, similarity) with a < b of the sets (key, lines) that are similar enough."""
+    """Pairs (a, b, similarity) with a < b of the sets (key, lines) that are similar enough.
+
+    Sets travel as numbers of their lines, once per line that is looked up, and
+    are compared where two of them meet: what is shuffled grows with the sets,
+    not with the pairs that turn out to differ.
+    """
     lines = sets.select("key", F.size("lines").alias("size"), F.explode("lines").alias("line"))
-    ranked = lines.join(lines.groupBy("line").agg(F.count("*").alias("uses")), "line").groupBy("key", "size").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "line"))).alias("ranked"))
+    # Kept, as the numbers must stay the same.
+    uses = checkpointed(lines.groupBy("line").agg(F.count("*").alias("uses")).withColumn("no", F.monotonically_increasing_id()))
+    ranked = lines.join(uses, "line").groupBy("key", "size").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "no")))["no"].alias("nos"))
     # Similar sets have at least LEAST/OF of either in common, so they can't differ in all of these.
     prefix = F.col("size") - F.ceil(F.col("size") * LEAST / OF).cast("int") + 1
-    heads = ranked.select("key", "size", F.posexplode(F.slice("ranked", F.lit(1), prefix)).alias("place", "head")).select(
-        "key", "size", "place", "head.line")
-    a, b = (heads.select("line", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place")]) for side in "ab")
+    heads = ranked.select("key", "size", "nos", F.posexplode(F.slice("nos", F.lit(1), prefix)).alias("place", "head"))
+    a, b = (heads.select("head", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "nos")]) for side in "ab")
     # The first common line and all that follow it must be enough.
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     enough = (LEAST + OF) * left >= LEAST * (F.col("size_a") + F.col("size_b"))
     sizes = OF * F.least("size_a", "size_b") >= LEAST * F.greatest("size_a", "size_b")
-    pairs = a.join(b, "line").where((F.col("key_a") < F.col("key_b")) & sizes & enough).select("key_a", "key_b").distinct()
+    total = F.col("size_a") + F.col("size_b")
+
+    def similar(common: Column) -> Column:
+        # A pair meets at each common line that is looked up; the first one counts.
+        return (F.get(common, F.lit(0)) == F.col("head")) & ((LEAST + OF) * F.size(common) >= LEAST * total)
 
-    compared = (pairs.join(sets.select(F.col("key").alias("key_a"), F.col("lines").alias("x")), "key_a")
-                .join(sets.select(F.col("key").alias("key_b"), F.col("lines").alias("y")), "key_b")
-                .withColumn("common", F.size(F.array_intersect("x", "y")))
-                .withColumn("either", F.size("x") + F.size("y") - F.col("common")))
-    return compared.where(OF * F.col("common") >= LEAST * F.col("either")).select(
-        F.col("key_a").alias("a"), F.col("key_b").alias("b"), (F.col("common") / F.col("either")).alias("similarity"))
+    met = a.join(b, "head").where((F.col("key_a") < F.col("key_b")) & sizes & enough
+                                  & F.exists(F.array(F.array_intersect("nos_a", "nos_b")), similar))
+    common = F.size(F.array_intersect("nos_a", "nos_b"))
+    return met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), (common / (total - common)).alias("similarity"))
 
 
 def reused_receipts(receipts: DataFrame) -> DataFrame:
     """One row per pair of different arrivals whose lines are similar enough, the later one first."""
-    rows = checkpointed(arrivals(receipts).withColumn("key", F.sha2(F.to_json("lines"), 256)))
-    sets = rows.groupBy("key").agg(F.first("lines").alias("lines"))
-    same = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
-        F.col("key").alias("a"), F.col("key").alias("b"), F.lit(1.0).alias("similarity"))
+    rows = checkpointed(arrivals(receipts).withColumn("digest", F.unhex(F.sha2(F.to_json("lines"), 256))))
+    sets = checkpointed(rows.groupBy("digest").agg(F.first("lines").alias("lines"), F.count("*").alias("n"))
+                        .withColumn("key", F.monotonically_increasing_id()))
+    same = sets.where("n > 1").select(F.col("key").alias("a"), F.col("key").alias("b"), F.lit(1.0).alias("similarity"))
     one = F.struct("received_at", "id", "total")
-    first, second = (rows.select(F.col("key").alias(side), one.alias(f"of_{side}")) for side in "ab")
-    pairs = (similar_sets(sets).unionByName(same).join(first, "a").join(second, "b")
+    members = rows.join(sets.select("digest", "key"), "digest")
+    first, second = (members.select(F.col("key").alias(side), one.alias(f"of_{side}")) for side in "ab")
+    pairs = (similar_sets(sets.select("key", "lines")).unionByName(same).join(first, "a").join(second, "b")
              .where((F.col("a") != F.col("b")) | (F.col("of_a") < F.col("of_b"))))
     early, late = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
     return pairs.select(late.alias("late"), early.alias("early"), "similarity").select(

@@ -62,3 +62,12 @@ def test_backtest_knows_only_the_past(spark):
     early = [r for r in rows if r[1] < datetime(2024, 4, 1)]
     fewer = {r.month: tuple(r)[1:7] for r in backtest(spark.createDataFrame(early, schema)).collect()}
     assert fewer == {m: v for m, v in got.items() if m.month < 4}
+
+
+def test_sets_that_differ_are_not_shuffled_as_pairs(spark):
+    # Made-up sets: all share one rare line that is looked up, and nothing else.
+    sets = spark.createDataFrame([(i, sorted(["shared", *[f"{i} {j}" for j in range(8)]])) for i in range(60)], "key long, lines array<string>")
+    found = reuse.similar_sets(sets)
+    assert found.isEmpty()
+    # Lines are joined with their uses on both sides, and the sides with each other; no join follows for the pairs.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3
