@@ -1,4 +1,4 @@
-"""Random forests: growth over several tasks, scores and rows that can't be told apart."""
+"""Random forests: growth over several tasks, scores, importances and rows that can't be told apart."""
 
 import numpy as np
 import pytest
@@ -32,12 +32,15 @@ def test_upper_splits_over_all_rows_give_the_same_trees(spark, rows, monkeypatch
     apart, forest_apart = chances(spark, rows[::-1])
     assert all(top.nodes for top in forest_apart.tops) and any(top.leaves for top in forest_apart.tops)
     assert apart == pytest.approx(whole)
+    assert forest_apart.importances() == pytest.approx(forest.importances())
 
 
-def test_scores(spark, rows):
-    got, _ = chances(spark, rows)
+def test_scores_and_importances(spark, rows):
+    got, forest = chances(spark, rows)
     assert len(got) == len(rows)
     assert np.mean([(got[key] >= 0.5) == label for key, _, label, _ in rows]) > 0.98
+    shares = forest.importances()
+    assert shares.sum() == pytest.approx(1) and shares[2] < min(shares[:2])
 
 
 def test_best_cut_by_brute_force():
